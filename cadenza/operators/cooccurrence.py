@@ -13,12 +13,14 @@ used for shares is a one-row aggregate joined back to every pair.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-EMPTY_TERMS = F.array().cast(T.ArrayType(T.StringType()))
+
+
+def _empty_terms():
+    return F.array().cast(T.ArrayType(T.StringType()))
 
 
 def artist_terms(df: DataFrame, key: str = "artist_id", terms: str = "artist_terms") -> DataFrame:
@@ -38,7 +40,7 @@ def term_sets(df: DataFrame, key: str = "artist_id", terms: str = "artist_terms"
     exploded = (df.where(F.col(key).isNotNull())
                 .select(key, F.explode_outer(terms).alias("term")))
     return exploded.groupBy(key).agg(
-        F.coalesce(F.sort_array(F.collect_set("term")), EMPTY_TERMS).alias("terms"))
+        F.coalesce(F.sort_array(F.collect_set("term")), _empty_terms()).alias("terms"))
 
 
 def term_pairs(sets: DataFrame, key: str = "artist_id", terms: str = "terms") -> DataFrame:
@@ -121,16 +123,17 @@ def _misra_gries(counters: int):
     partition count by at most (pairs in the partition) / (counters + 1).
     """
     def summarize(batches):
-        counts = pd.Series(dtype="int64")
+        counts = None
         for batch in batches:
             if batch.empty:
                 continue
-            counts = counts.add(batch.groupby(["term_a", "term_b"]).size(), fill_value=0)
+            sizes = batch.groupby(["term_a", "term_b"]).size()
+            counts = sizes if counts is None else counts.add(sizes, fill_value=0)
             if len(counts) > counters:
                 cut = counts.nlargest(counters + 1).iloc[-1]
                 counts = counts - cut
                 counts = counts[counts > 0]
-        if len(counts):
+        if counts is not None and len(counts):
             out = counts.astype("int64").rename("c").reset_index()
             out.columns = ["term_a", "term_b", "c"]
             yield out
