@@ -114,14 +114,19 @@ def decode_track_files(files: DataFrame, content: str = "content") -> DataFrame:
     owner = {name: g for g, fields in GROUP_FIELDS.items() for name, _ in fields}
     columns = [_field_value(owner[c], c).alias(c) for c in SCALAR_COLUMNS]
     terms = F.coalesce(F.col("_g_metadata")["artist_terms"], F.array().cast("array<string>"))
-    return parsed.select(
+    record = F.struct(
         *columns,
         terms.alias("artist_terms"),
         F.col("path").alias("source_path"),
         F.col("modification_time").alias("source_modified"),
-        "length",
+        F.col("length"),
         _reason().alias("reason"),
     )
+    # The record leaves through a generator.  A later filter on its fields
+    # (such as ``reason IS NULL``) then stays above the parse instead of being
+    # pushed below it with every JSON parse copied into the predicate, so each
+    # file is parsed exactly once.
+    return parsed.select(F.inline(F.array(record)))
 
 
 def decode_qualifying(files: DataFrame, suffix: str = ".h5") -> DataFrame:
@@ -154,5 +159,8 @@ def field_layout(files: DataFrame, suffix: str = ".h5") -> DataFrame:
         has_fields = has_fields & fields.isNotNull()
         for pos, name in positions:
             ok = ok & F.coalesce(F.get(fields, pos) == F.lit(name), F.lit(False))
-    return (parsed.where((F.col("length") > 0) & F.col("_utf8_ok") & F.col("_json_ok") & has_fields)
-            .select("path", ok.alias("layout_ok")))
+    eligible = (F.col("length") > 0) & F.col("_utf8_ok") & F.col("_json_ok") & has_fields
+    record = F.struct(F.col("path"), ok.alias("layout_ok"), eligible.alias("_eligible"))
+    # Filter after a generator so the JSON parse is not copied into the predicate.
+    return (parsed.select(F.inline(F.array(record)))
+            .where(F.col("_eligible")).drop("_eligible"))
