@@ -56,29 +56,25 @@ def five_number_summary(df: DataFrame, value: str = "duration", key: str = "year
     Nulls are left out.  By default one NaN makes all five numbers of its key
     NaN; with ``skip_nan`` NaN counts as missing.  Every key of ``df`` gets a
     row; its numbers are null when it has no remaining value.  ``with_count``
-    adds ``n``, the number of values used.
+    adds ``n``, the number of values used.  Quartiles come from
+    :func:`cadenza.operators.quantiles.exact_quantiles`, which never gathers a
+    whole group into one task.
     """
-    v = F.col(value).cast("double")
-    base = df.select(F.col(key), (nan_to_null(v) if skip_nan else v).alias("_v"))
-    q = exact_quantiles(base, [key], "_v", QUARTILES)
-    nan_flag = (F.lit(False) if skip_nan else F.coalesce(F.bool_or(F.isnan("_v")), F.lit(False)))
-    extremes = base.groupBy(key).agg(
-        F.min(nan_to_null("_v")).alias("_min"), F.max(nan_to_null("_v")).alias("_max"),
-        F.count("_v").alias("n"), nan_flag.alias("_has_nan"))
-    joined = extremes.join(q, key, "left")
+    q = exact_quantiles(df.select(key, F.col(value).cast("double").alias("_v")), [key], "_v",
+                        QUARTILES)
     nan = F.lit(float("nan"))
 
     def pick(c: Column) -> Column:
-        return F.when(F.col("_has_nan"), nan).otherwise(c)
+        return c if skip_nan else F.when(F.col("_has_nan"), nan).otherwise(c)
 
-    cols = [F.col(key)] + ([F.col("n")] if with_count else []) + [
+    cols = [F.col(key)] + ([F.col("_n").alias("n")] if with_count else []) + [
         pick(F.col("_min")).alias(names[0]),
         pick(F.col("_q")[0]).alias(names[1]),
         pick(F.col("_q")[1]).alias(names[2]),
         pick(F.col("_q")[2]).alias(names[3]),
         pick(F.col("_max")).alias(names[4]),
     ]
-    return joined.select(*cols)
+    return q.select(*cols)
 
 
 def approx_five_numbers(df: DataFrame, value: str = "duration", key: str = "year",

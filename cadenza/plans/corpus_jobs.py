@@ -97,8 +97,20 @@ def artist_features_job(files: DataFrame, output: str) -> DataFrame:
 
 
 def duration_summary_job(files: DataFrame, output: str) -> DataFrame:
-    """Five-number duration summary per known year, written as 'year,min,p25,p50,p75,max' lines."""
-    summary = stats.five_number_summary(features.known_years(_decoded(files)))
+    """Five-number duration summary per known year, written as 'year,min,p25,p50,p75,max' lines.
+
+    The decoded (year, duration) values are persisted while the summary is
+    computed, because exact selection reads them in several passes; the
+    summary is stored as a table and the text is written from it.
+    """
+    spark = files.sparkSession
+    values = features.known_years(_decoded(files)).select("year", "duration").persist()
+    try:
+        summary = stats.five_number_summary(values)
+        summary.write.parquet(f"{output}/summary")
+    finally:
+        values.unpersist()
+    summary = spark.read.parquet(f"{output}/summary")
     writers.write_delimited(summary, ["year", "min_duration", "p25", "p50", "p75", "max_duration"],
                             f"{output}/duration")
     return summary
