@@ -36,7 +36,9 @@ def pearson(x: Column | str, y: Column | str) -> Column:
     """
     xc, yc = _col(x), _col(y)
     r = F.try_divide(F.regr_sxy(yc, xc), F.sqrt(F.regr_sxx(yc, xc) * F.regr_syy(yc, xc)))
-    return F.when(F.isnan(r), r).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    # least/greatest skip nulls and order NaN last, so both cases pass through untouched.
+    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    return F.when(r.isNull() | F.isnan(r), r).otherwise(clamped)
 
 
 def format_line(cols: Sequence[Column | str], sep: str = ",") -> Column:
