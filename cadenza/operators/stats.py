@@ -118,20 +118,36 @@ def measure_quartiles(df: DataFrame, measures: Sequence[str], key: str = "year")
              "min_value", "p25", "p50", "p75", "max_value")
 
 
+def _pair_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row per input row and column pair: ``(_p, x, y)``, pairs numbered in list order."""
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    entries = F.array(*[F.struct(F.lit(i).alias("_p"), F.col(a).cast("double").alias("x"),
+                                 F.col(b).cast("double").alias("y"))
+                        for i, (a, b) in enumerate(pairs)])
+    return df.select(F.inline(entries)), pairs
+
+
+def _pair_names(spark, pairs) -> DataFrame:
+    """``(_p, col_a, col_b)`` for every pair, built on the JVM from literal arrays."""
+    names_a = F.array(*[F.lit(a) for a, _ in pairs])
+    names_b = F.array(*[F.lit(b) for _, b in pairs])
+    idx = F.col("id").cast("int")
+    return spark.range(len(pairs)).select(idx.alias("_p"), F.get(names_a, idx).alias("col_a"),
+                                          F.get(names_b, idx).alias("col_b"))
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every pair of columns in list order, as ``(col_a, col_b, corr)``.
 
-    One aggregation computes all pairs; the one-row result is turned into long
-    form with ``inline``.  Pairs use the rows where both values are non-null.
+    Each input row becomes one row per pair, and a single grouped aggregation
+    over the pair number computes every r with partial aggregation, so the
+    shuffle carries one partial row per pair and partition.  Pairs use the
+    rows where both values are non-null.
     """
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    exprs = [pearson(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"_r{i}")
-             for i, (a, b) in enumerate(pairs)]
-    wide = df.agg(*exprs)
-    rows = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                              F.col(f"_r{i}").alias("corr"))
-                     for i, (a, b) in enumerate(pairs)])
-    return wide.select(F.inline(rows))
+    rows, pairs = _pair_rows(df, cols)
+    r = rows.groupBy("_p").agg(pearson("x", "y").alias("corr"))
+    return (_pair_names(df.sparkSession, pairs).join(F.broadcast(r), "_p", "left")
+            .select("col_a", "col_b", "corr"))
 
 
 def pairwise_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -142,13 +158,7 @@ def pairwise_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     column is constant over them.
     """
     clean = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    exprs = []
-    for i, (a, b) in enumerate(pairs):
-        exprs.append(F.regr_count(F.col(b), F.col(a)).alias(f"_n{i}"))
-        exprs.append(pearson(a, b).alias(f"_r{i}"))
-    wide = clean.agg(*exprs)
-    rows = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                              F.col(f"_n{i}").alias("n"), F.col(f"_r{i}").alias("corr"))
-                     for i, (a, b) in enumerate(pairs)])
-    return wide.select(F.inline(rows))
+    rows, pairs = _pair_rows(clean, cols)
+    r = rows.groupBy("_p").agg(F.regr_count("y", "x").alias("n"), pearson("x", "y").alias("corr"))
+    return (_pair_names(df.sparkSession, pairs).join(F.broadcast(r), "_p", "left")
+            .select("col_a", "col_b", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "corr"))

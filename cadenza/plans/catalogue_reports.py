@@ -189,9 +189,9 @@ def top_pairs_from_songs(songs: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def top_term_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 most shared tag pairs, ranked, also written as a headerless CRLF CSV."""
-    top = top_pairs_from_songs(tables.songs(spark, folder))
-    writers.write_excel_csv(top, ["term_a", "term_b", "pct"], fresh_dir(spark, "top-term-pairs"),
-                            order_by="rank")
+    out = fresh_dir(spark, "top-term-pairs")
+    top = writers.stored(top_pairs_from_songs(tables.songs(spark, folder)), f"{out}/table")
+    writers.write_excel_csv(top, ["term_a", "term_b", "pct"], f"{out}/csv", order_by="rank")
     return top
 
 

@@ -90,7 +90,8 @@ def track_details_job(files: DataFrame, output: str) -> DataFrame:
 
 def artist_features_job(files: DataFrame, output: str) -> DataFrame:
     """Year, loudness and artist figures per decodable file, written as headerless lines."""
-    rows = features.artist_features(_decoded(files), key="source_path")
+    rows = writers.stored(features.artist_features(_decoded(files), key="source_path"),
+                          f"{output}/rows")
     writers.write_delimited(rows, ["year", "loudness", "artist_hotttnesss", "artist_familiarity"],
                             f"{output}/artist_features")
     return rows
@@ -103,14 +104,11 @@ def duration_summary_job(files: DataFrame, output: str) -> DataFrame:
     computed, because exact selection reads them in several passes; the
     summary is stored as a table and the text is written from it.
     """
-    spark = files.sparkSession
     values = features.known_years(_decoded(files)).select("year", "duration").persist()
     try:
-        summary = stats.five_number_summary(values)
-        summary.write.parquet(f"{output}/summary")
+        summary = writers.stored(stats.five_number_summary(values), f"{output}/summary")
     finally:
         values.unpersist()
-    summary = spark.read.parquet(f"{output}/summary")
     writers.write_delimited(summary, ["year", "min_duration", "p25", "p50", "p75", "max_duration"],
                             f"{output}/duration")
     return summary
@@ -118,7 +116,7 @@ def duration_summary_job(files: DataFrame, output: str) -> DataFrame:
 
 def tag_cooccurrence_job(files: DataFrame, output: str) -> DataFrame:
     """The 50 most shared tag pairs, written as a headerless CRLF CSV of term_a, term_b, pct."""
-    top = top_pairs_from_songs(_decoded(files))
+    top = writers.stored(top_pairs_from_songs(_decoded(files)), f"{output}/top_pairs")
     writers.write_excel_csv(top, ["term_a", "term_b", "pct"], f"{output}/artist_genres",
                             order_by="rank")
     return top
@@ -128,8 +126,9 @@ def yearly_correlation_job(files: DataFrame, output: str) -> DataFrame:
     """Pearson r among year and six yearly means (21 rows), also written as JSON lines."""
     numeric = features.known_years(features.numeric_features(_decoded(files), key=None))
     means = stats.group_means(numeric, CORRELATION_MEASURES)
-    corr = stats.correlation_matrix(means, ("year",) + CORRELATION_MEASURES)
-    corr.coalesce(1).write.json(f"{output}/correlations")
+    corr = writers.stored(stats.correlation_matrix(means, ("year",) + CORRELATION_MEASURES),
+                          f"{output}/correlations")
+    corr.coalesce(1).write.json(f"{output}/correlations_json")
     return corr
 
 

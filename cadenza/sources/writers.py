@@ -45,6 +45,16 @@ def write_excel_csv(df: DataFrame, cols: Sequence[str], path: str, order_by: str
      .csv(path))
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and return the table read back.
+
+    Used when one result feeds several outputs (a returned table and an
+    export), so that it is computed once instead of once per output.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 mode: str = "errorifexists") -> None:
     """Write a Parquet table, optionally partitioned (null keys get their own partition)."""
