@@ -187,3 +187,79 @@ def test_duration_summary_job_lines(spark, sf001, tmp_path):
         row = summary[int(year)]
         for v, c in zip(values, ["min_duration", "p25", "p50", "p75", "max_duration"]):
             assert bf.same_value(float(v), row[c])
+
+
+def _decoded_known(folder):
+    return [row for _, _, _, row, reason in bf.decoded_files(folder)
+            if reason is None and row["year"] not in (0, None)]
+
+
+def _yearly_means(rows, cols):
+    sums = defaultdict(lambda: [0.0] * len(cols))
+    counts = Counter()
+    for r in rows:
+        counts[r["year"]] += 1
+        for i, c in enumerate(cols):
+            sums[r["year"]][i] += r[c]
+    return {y: [v / counts[y] for v in s] for y, s in sums.items()}
+
+
+def test_yearly_correlation_job_matches_numpy(spark, folder, tmp_path):
+    import numpy as np
+    rows = _decoded_known(folder)
+    for r in rows:
+        r["artist_name_len"] = float(len(r["artist_name"].encode("utf-8")))
+    cols = ["artist_name_len", "artist_hotttnesss", "artist_familiarity", "duration", "loudness", "tempo"]
+    means = _yearly_means(rows, cols)
+    table = np.array([[float(y)] + m for y, m in sorted(means.items())])
+    names = ["year"] + cols
+    got = {(r["col_a"], r["col_b"]): r["corr"] for r in
+           jobs.yearly_correlation_job(tables.track_files(spark, folder), str(tmp_path)).collect()}
+    assert len(got) == 21
+    for i, a in enumerate(names):
+        for j in range(i + 1, len(names)):
+            x, y = table[:, i], table[:, j]
+            if np.isnan(x).any() or np.isnan(y).any():
+                assert math.isnan(got[(a, names[j])])
+            else:
+                assert math.isclose(got[(a, names[j])], np.corrcoef(x, y)[0, 1], rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_year_regression_job_matches_numpy_descent(spark, folder, tmp_path):
+    import hashlib
+    import numpy as np
+    means = _yearly_means(_decoded_known(folder), ["duration", "tempo", "loudness"])
+    usable = {y: m for y, m in means.items() if all(math.isfinite(v) for v in m)}
+
+    def test_year(y):
+        h = hashlib.md5(f"15:{y}".encode()).hexdigest()[:8]
+        return int(h, 16) / 2 ** 32 >= 0.8
+    train = [(y, m) for y, m in usable.items() if not test_year(y)]
+    x = np.array([m + [1.0] for _, m in train])
+    lab = np.array([float(y) for y, _ in train])
+    theta = np.array([0.0, 0.0, 0.0, 1.0])
+    for t in range(1, 21):
+        delta = 3.33e-5 / math.sqrt(t) * ((x @ theta - lab) @ x) / len(lab)
+        theta = theta - delta
+        if t >= 2 and np.linalg.norm(delta) < 1e-3 * max(np.linalg.norm(theta), 1.0):
+            break
+    want = {y: float(np.dot(m + [1.0], theta)) for y, m in usable.items() if test_year(y)}
+    got = {r["year"]: r["prediction"] for r in
+           jobs.year_regression_job(tables.track_files(spark, folder), str(tmp_path)).collect()}
+    assert set(got) == set(want)
+    for y in want:
+        assert math.isclose(got[y], want[y], rel_tol=1e-9)
+
+
+def test_track_details_job(spark, folder, tmp_path):
+    expected = {p: row for p, _, _, row, reason in bf.decoded_files(folder) if reason is None}
+    got = jobs.track_details_job(tables.track_files(spark, folder), str(tmp_path)).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        row = expected[r["source_path"]]
+        for c in ("artist_name", "release", "title", "genre", "year", "duration", "track_id",
+                  "loudness", "tempo", "energy", "danceability", "artist_hotttnesss",
+                  "artist_familiarity", "artist_location"):
+            assert bf.same_value(r[c], row[c])
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).count()
+    assert quarantine == sum(1 for *_, reason in bf.decoded_files(folder) if reason)
