@@ -13,11 +13,24 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.schema import CATALOGUE_COLUMNS, SCALAR_COLUMNS
+from cadenza.operators.catalogue import latest_versions
+from cadenza.schema import CATALOGUE_COLUMNS, LEDGER_SCHEMA, SCALAR_COLUMNS
 from cadenza.sources.decode import decode_qualifying, decoded_rows
 from cadenza.sources.files import scan_track_files
 
 OUTCOMES = ("ingested", "failed", "started")
+# Largest key set (rows) that is broadcast to the executors instead of shuffled.
+BROADCAST_KEY_ROWS = 2_000_000
+
+
+def keys_for_join(keys: DataFrame, max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+    """A key set to join against: broadcast when its counted size is small, else shuffled.
+
+    The key set is counted first, so the broadcast size is known, not
+    estimated; a larger set is left to a shuffle join, where adaptive
+    execution handles skewed keys.
+    """
+    return F.broadcast(keys) if keys.count() <= max_rows else keys
 
 
 def run_summary(ledger: DataFrame) -> DataFrame:
@@ -86,9 +99,12 @@ def incremental_ingest(files: DataFrame, ledger: DataFrame, catalogue_dir: str,
     spark = files.sparkSession
     history = ledger.unionByName(_appended_ledger(spark, ledger_dir), allowMissingColumns=True)
     run_id = next_run_id(history)
-    pending = pending_files(files, history, suffix)
-    todo = files.join(pending.select("path", "modification_time", "length"),
-                      ["path", "modification_time", "length"], "left_semi")
+    pending = pending_files(files, history, suffix).select(
+        "path", "modification_time", "length").persist()
+    # Only the pending files' contents are decoded.  Their keys are usually few
+    # and are broadcast, so the file contents are filtered where they are read
+    # instead of being shuffled.
+    todo = files.join(keys_for_join(pending), ["path", "modification_time", "length"], "left_semi")
     decoded = decode_qualifying(todo, suffix).persist()
     try:
         when = now or datetime.now(timezone.utc)
@@ -99,11 +115,11 @@ def incremental_ingest(files: DataFrame, ledger: DataFrame, catalogue_dir: str,
             f"{ledger_dir.rstrip('/')}/run_id={run_id}")
     finally:
         decoded.unpersist()
+        pending.unpersist()
     return run_id
 
 
 def _appended_ledger(spark, ledger_dir: str) -> DataFrame:
-    from cadenza.schema import LEDGER_SCHEMA
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir)
     except Exception as exc:
@@ -131,13 +147,14 @@ def upsert(songs: DataFrame, delivered: DataFrame, merged_at: datetime) -> DataF
     """The catalogue with each delivered track's rows replaced by its latest delivered file.
 
     Catalogue rows of other tracks are kept unchanged, repeats included.  The
-    anti-join is planned by Spark; with adaptive execution a small delivery
-    becomes a broadcast at run time, sized from the actual data.
+    delivered track ids are counted; a delivery of bounded size is broadcast,
+    so the catalogue is filtered where it is read without being shuffled.
     """
     latest = latest_delivery_per_track(delivered)
     new_rows = latest.select(*SCALAR_COLUMNS, "artist_terms", "source_path",
                              F.lit(merged_at).cast("timestamp").alias("ingested_at"))
-    kept = songs.join(latest.select("track_id"), "track_id", "left_anti").select(*CATALOGUE_COLUMNS)
+    replaced = keys_for_join(latest.select("track_id"))
+    kept = songs.join(replaced, "track_id", "left_anti").select(*CATALOGUE_COLUMNS)
     return kept.unionByName(new_rows.select(*CATALOGUE_COLUMNS))
 
 
@@ -149,6 +166,17 @@ def delivery_duplicates(delivered: DataFrame) -> DataFrame:
             .where(F.col("files") > 1))
 
 
+def current_versions_of(songs: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The current catalogue row of each delivered track, and of no other track.
+
+    The catalogue is first restricted to the delivered track ids (a counted,
+    usually broadcast key set), so finding the latest version sorts only the
+    rows of those tracks rather than the whole catalogue.
+    """
+    ids = keys_for_join(delivered.select("track_id").distinct())
+    return latest_versions(songs.join(ids, "track_id", "left_semi"))
+
+
 def delivery_changes(delivered: DataFrame, current: DataFrame) -> DataFrame:
     """For each delivered file of a catalogued track: the sorted names of the columns that differ.
 

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import features, ingest, regression, stats
-from cadenza.operators.catalogue import latest_versions
 from cadenza.plans.catalogue_reports import top_pairs_from_songs
 from cadenza.schema import CORRELATION_MEASURES, TRACK_DETAIL_COLUMNS
 from cadenza.session import build_session, fresh_dir
@@ -190,8 +189,11 @@ def delivery_duplicate_tracks(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
     """For delivered files of catalogued tracks: which fields differ from the current version."""
-    current = latest_versions(tables.songs(spark, folder))
-    return ingest.delivery_changes(_decoded(tables.track_files(spark, folder)), current)
+    # The decoded delivery is staged once; it is read three times below.
+    delivered = writers.stored(_decoded(tables.track_files(spark, folder)),
+                               fresh_dir(spark, "delivery"))
+    current = ingest.current_versions_of(tables.songs(spark, folder), delivered)
+    return ingest.delivery_changes(delivered, current)
 
 
 def pending_track_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,14 +61,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def enable_checkpoints(spark: SparkSession) -> str:
-    """Point RDD checkpoints (``DataFrame.checkpoint``) at the shared folder."""
-    base = shared_dir(spark)
-    checkpoint_root = f"{base}/checkpoints"
-    spark.sparkContext.setCheckpointDir(checkpoint_root)
-    return checkpoint_root
-
-
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused sub-folder of the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
