@@ -155,3 +155,18 @@ def approx_top_pairs(pairs: DataFrame, k: int = 50, counters: int = 10000) -> Da
     estimates = summaries.groupBy("term_a", "term_b").agg(F.sum("c").alias("n_est"))
     return (estimates.orderBy(F.desc("n_est"), "term_a", "term_b").limit(k)
             .select("term_a", "term_b", "n_est"))
+
+
+def yearly_term_shares(df: DataFrame, year: str = "year", terms: str = "artist_terms") -> DataFrame:
+    """Per year and tag: ``tracks`` carrying the tag and their ``share`` of the year's rows.
+
+    A row counts once per tag however often its list repeats it.  Both counts
+    are partial aggregates; the per-year totals are one row per year, joined
+    back by year.
+    """
+    per_year = df.groupBy(year).agg(F.count(F.lit(1)).alias("_rows"))
+    carried = (df.select(year, F.explode(F.array_distinct(terms)).alias("term"))
+               .where(F.col("term").isNotNull())
+               .groupBy(year, "term").agg(F.count(F.lit(1)).alias("tracks")))
+    return (carried.join(per_year, year)
+            .select(year, "term", "tracks", (F.col("tracks") / F.col("_rows")).alias("share")))

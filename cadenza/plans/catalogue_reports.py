@@ -207,6 +207,12 @@ def approx_top_term_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return cooccurrence.approx_top_pairs(cooccurrence.term_pairs(_term_sets(spark, folder)), TOP_K)
 
 
+def yearly_tag_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Per known year and tag, the tracks carrying the tag and their share of the year's tracks."""
+    songs = features.known_years(tables.songs(spark, folder).select("year", "artist_terms"))
+    return cooccurrence.yearly_term_shares(songs)
+
+
 # Year model --------------------------------------------------------------
 
 def _examples(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import features, ingest, regression, stats
+from cadenza.operators.catalogue import latest_versions
 from cadenza.plans.catalogue_reports import top_pairs_from_songs
 from cadenza.schema import CORRELATION_MEASURES, TRACK_DETAIL_COLUMNS
 from cadenza.session import build_session, fresh_dir
@@ -68,6 +69,35 @@ def undecodable_files(spark: SparkSession, folder: str) -> DataFrame:
     return decode.quarantine_rows(decode.decode_qualifying(tables.track_files(spark, folder)))
 
 
+def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Undecodable files and their bytes per reason and top-level folder of the corpus."""
+    bad = decode.quarantine_rows(decode.decode_qualifying(tables.track_files(spark, folder)))
+    top = F.regexp_extract(F.col("path"), r"^([^/]*)/", 1)
+    return (bad.groupBy(F.when(top == "", F.lit(".")).otherwise(top).alias("folder"), "reason")
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")))
+
+
+def corpus_catalogue_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracks the corpus and the catalogue disagree on.
+
+    ``corpus_only``: a decodable file carries the track but the catalogue has
+    no row for it (path: the smallest such file path).  ``catalogue_only``:
+    the track's current catalogue row names a source file that is no longer
+    in the corpus listing (path: that source path).
+    """
+    files = tables.track_files(spark, folder)
+    songs = tables.songs(spark, folder)
+    delivered = _decoded(files).groupBy("track_id").agg(F.min("source_path").alias("path"))
+    corpus_only = (delivered.join(songs.select("track_id"), "track_id", "left_anti")
+                   .select("track_id", F.lit("corpus_only").alias("side"), "path"))
+    current = latest_versions(songs.select("track_id", "source_path", "ingested_at"))
+    listed = files.select(F.col("path").alias("source_path"))
+    catalogue_only = (current.join(listed, "source_path", "left_anti")
+                      .select("track_id", F.lit("catalogue_only").alias("side"),
+                              F.col("source_path").alias("path")))
+    return corpus_only.unionByName(catalogue_only)
+
+
 def scan_files(spark: SparkSession, folder: str) -> DataFrame:
     """Non-empty qualifying track files of the corpus listing."""
     return scan_track_files(tables.track_files(spark, folder))

@@ -263,3 +263,32 @@ def test_track_details_job(spark, folder, tmp_path):
             assert bf.same_value(r[c], row[c])
     quarantine = spark.read.parquet(str(tmp_path / "quarantine")).count()
     assert quarantine == sum(1 for *_, reason in bf.decoded_files(folder) if reason)
+
+
+def test_quarantine_reason_counts(spark, folder):
+    want = Counter()
+    size = Counter()
+    for p, _, n, _, reason in bf.decoded_files(folder):
+        if reason:
+            top = p.split("/", 1)[0] if "/" in p else "."
+            want[(top, reason)] += 1
+            size[(top, reason)] += n
+    got = {(r["folder"], r["reason"]): (r["files"], r["bytes"])
+           for r in jobs.quarantine_reason_counts(spark, folder).collect()}
+    assert got == {k: (v, size[k]) for k, v in want.items()}
+
+
+def test_corpus_catalogue_gaps(spark, folder):
+    songs = pq.read_table(f"{folder}/songs.parquet").to_pylist()
+    listed = {f["path"] for f in bf.corpus(folder)}
+    catalogued = {s["track_id"] for s in songs}
+    corpus = defaultdict(list)
+    for p, _, _, row, reason in bf.decoded_files(folder):
+        if reason is None:
+            corpus[row["track_id"]].append(p)
+    want = {(t, "corpus_only", min(ps)) for t, ps in corpus.items() if t not in catalogued}
+    for t, cur in _current(folder).items():
+        if cur["source_path"] not in listed:
+            want.add((t, "catalogue_only", cur["source_path"]))
+    got = {(r["track_id"], r["side"], r["path"]) for r in jobs.corpus_catalogue_gaps(spark, folder).collect()}
+    assert got == want
