@@ -5,11 +5,15 @@ A track file is a UTF-8 JSON object with three groups, ``metadata``,
 of the form ``{"fields": [names], "rows": [[values]]}`` whose first row
 carries the catalogue fields; ``metadata`` also holds ``artist_terms``.
 
-Decoding uses Spark's own JSON reader (``from_json``) rather than Python:
-the top level is parsed into one raw-JSON string per group, and each group is
-parsed into a record-table struct whose values are kept as their JSON text.
-Values are then picked by field name and cast to the catalogue types.  JSON
+Decoding uses Spark's own JSON reader (``from_json``) rather than Python, in
+one pass per file: the schema names only the three groups' record tables and
+``artist_terms``, so every other field (large analysis arrays included) is
+skipped by the parser without being materialised.  Record values are kept as
+their JSON text, picked by field name and cast to the catalogue types.  JSON
 ``NaN`` and ``Infinity`` tokens are accepted, as Python's ``json`` accepts them.
+A file whose groups have an unexpected shape is still valid JSON; only for
+such rows, which Spark marks as corrupt, a second parse into a map tells a
+valid object from broken text.
 
 Files that cannot be decoded get the first reason that applies:
 ``empty``, ``not_utf8``, ``not_json``, ``missing_group``, ``missing_field``.
@@ -24,9 +28,10 @@ from cadenza.schema import GROUP_FIELDS, POSITIONAL_LAYOUT, SCALAR_COLUMNS, scal
 from cadenza.sources.files import qualifies
 
 GROUPS = tuple(GROUP_FIELDS)
-_TOP_SCHEMA = ", ".join(f"{g} string" for g in GROUPS) + ", _corrupt_record string"
-_GROUP_SCHEMA = ("songs struct<fields: array<string>, rows: array<array<string>>>, "
-                 "artist_terms array<string>")
+_RECORD_TABLE = "songs: struct<fields: array<string>, rows: array<array<string>>>"
+_FILE_SCHEMA = ", ".join(
+    f"{g} struct<{_RECORD_TABLE}" + (", artist_terms: array<string>" if g == "metadata" else "") + ">"
+    for g in GROUPS) + ", _corrupt_record string"
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
@@ -44,16 +49,20 @@ def _text(content: Column) -> Column:
 
 
 def parse_groups(files: DataFrame, content: str = "content") -> DataFrame:
-    """Add ``_text_ok``, ``_json_ok`` and one parsed struct column per group (``_g_<group>``)."""
+    """Add ``_utf8_ok``, ``_json_ok`` and one parsed struct column per group (``_g_<group>``)."""
     text = _text(F.col(content))
-    top = F.from_json(text, _TOP_SCHEMA, _JSON_OPTIONS)
+    parsed = F.from_json(text, _FILE_SCHEMA, _JSON_OPTIONS)
     framed = F.btrim(text, F.lit(_JSON_SPACE))
-    json_ok = (top.isNotNull() & top["_corrupt_record"].isNull()
-               & framed.startswith("{") & framed.endswith("}"))
-    out = files.withColumn("_top", top).withColumn(
-        "_utf8_ok", F.is_valid_utf8(text)).withColumn("_json_ok", json_ok)
+    # A corrupt mark can also mean a group of the wrong shape in a valid object;
+    # only then is the text parsed again, as a map, to tell the two apart.
+    is_object = F.when(parsed["_corrupt_record"].isNull(), F.lit(True)).otherwise(
+        F.from_json(text, "map<string,string>", _JSON_OPTIONS).isNotNull())
+    json_ok = (parsed.isNotNull() & is_object & framed.startswith("{") & framed.endswith("}"))
+    out = (files.withColumn("_file", parsed)
+           .withColumn("_utf8_ok", F.is_valid_utf8(text))
+           .withColumn("_json_ok", json_ok))
     for g in GROUPS:
-        out = out.withColumn(f"_g_{g}", F.from_json(F.col("_top")[g], _GROUP_SCHEMA, _JSON_OPTIONS))
+        out = out.withColumn(f"_g_{g}", F.col("_file")[g])
     return out
 
 
@@ -84,7 +93,8 @@ def _field_value(group: str, name: str) -> Column:
     dtype = scalar_type(name)
     if dtype.simpleString() == "string":
         return raw
-    return raw.try_cast(dtype)
+    # Spark renders the non-finite tokens NaN and Infinity as quoted text.
+    return F.btrim(raw, F.lit('"')).try_cast(dtype)
 
 
 def _reason() -> Column:
