@@ -147,7 +147,8 @@ def artist_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def partitioned_catalogue_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write the catalogue partitioned by year and report rows per partition of the written table."""
     out = fresh_dir(spark, "catalogue-by-year")
-    writers.write_table(tables.songs(spark, folder), out, partition_by=["year"])
+    writers.write_table(tables.songs(spark, folder), out, partition_by=["year"],
+                        cluster_by=["track_id"])
     return spark.read.parquet(out).groupBy("year").agg(F.count(F.lit(1)).alias("rows"))
 
 

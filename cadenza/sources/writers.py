@@ -56,8 +56,17 @@ def stored(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "errorifexists") -> None:
-    """Write a Parquet table, optionally partitioned (null keys get their own partition)."""
+                cluster_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
+    """Write a Parquet table, optionally partitioned (null keys get their own partition).
+
+    With ``cluster_by``, rows are first range-partitioned on the partition
+    columns followed by ``cluster_by``.  Each task then holds one or a few
+    partition values, so the table gets about one file per task instead of
+    one per task and value, while a value with very many rows (a hot year) is
+    still split over many tasks by the trailing columns.
+    """
+    if partition_by and cluster_by:
+        df = df.repartitionByRange(*partition_by, *cluster_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

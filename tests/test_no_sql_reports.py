@@ -118,8 +118,20 @@ def test_partitioned_write_reads_back_the_same_rows(spark, folder, tmp_path):
     from cadenza.sources.writers import write_table
     songs = tables.songs(spark, folder)
     out = str(tmp_path / "by_year")
-    write_table(songs, out, partition_by=["year"])
+    write_table(songs, out, partition_by=["year"], cluster_by=["track_id"])
     back = spark.read.parquet(out).select(*songs.columns)
     assert back.exceptAll(songs).count() == 0 and songs.exceptAll(back).count() == 0
     counts = {r["year"]: r["rows"] for r in reports.partitioned_catalogue_write(spark, folder).collect()}
     assert sum(counts.values()) == songs.count()
+
+
+def test_clustered_write_keeps_files_per_year_few(spark, sf001, tmp_path):
+    import os
+    from cadenza.sources.writers import write_table
+    songs = tables.songs(spark, sf001).repartition(8)
+    out = str(tmp_path / "clustered")
+    write_table(songs, out, partition_by=["year"], cluster_by=["track_id"])
+    files = [f for _, _, fs in os.walk(out) for f in fs if f.endswith(".parquet")]
+    years = songs.select("year").distinct().count()
+    # About one file per task plus one per year boundary, not tasks x years.
+    assert len(files) <= years + int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
