@@ -10,6 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+# The columns Spark's binaryFile source produces.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("modificationTime", T.TimestampType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("content", T.BinaryType(), True),
+])
 
 
 def file_name(path: Column | str = "path") -> Column:
@@ -56,6 +66,7 @@ def stream_corpus(spark: SparkSession, root: str, suffix: str = ".h5",
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """The same listing as a stream: each new file under ``root`` arrives once."""
     reader = (spark.readStream.format("binaryFile")
+              .schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", "true")
               .option("pathGlobFilter", _case_free_glob(suffix)))
     if max_files_per_trigger:
