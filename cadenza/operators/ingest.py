@@ -46,20 +46,20 @@ def pending_files(files: DataFrame, ledger: DataFrame, suffix: str = ".h5") -> D
     """Qualifying non-empty files that no run has ingested in their current version.
 
     ``status`` is ``changed`` when an earlier version of the path was ingested
-    and ``new`` otherwise.  The ledger is first reduced to the set of ingested
-    versions per path, so the join sees one row per path however many runs
-    touched it.
+    and ``new`` otherwise.  The ledger is reduced to its distinct ingested
+    versions and distinct ingested paths (partial aggregates, so a path that
+    recurs in every run collapses before the shuffle); the listing is then
+    anti-joined on the exact version and left-joined on the path.  Only the
+    small listing columns take part, never the file contents.
     """
-    ingested = (ledger.where(F.col("outcome") == "ingested")
-                .groupBy("path")
-                .agg(F.collect_set(F.struct("modification_time", "length")).alias("_versions")))
+    ingested = ledger.where(F.col("outcome") == "ingested")
+    versions = ingested.select("path", "modification_time", "length").distinct()
+    seen = ingested.select("path").distinct().withColumn("_seen", F.lit(True))
     listed = scan_track_files(files, suffix)
-    this_version = F.struct("modification_time", "length")
-    return (listed.join(ingested, "path", "left")
-            .where(F.col("_versions").isNull() | ~F.array_contains("_versions", this_version))
+    pending = listed.join(versions, ["path", "modification_time", "length"], "left_anti")
+    return (pending.join(seen, "path", "left")
             .select("path", "modification_time", "length",
-                    F.when(F.col("_versions").isNull(), F.lit("new"))
-                    .otherwise(F.lit("changed")).alias("status")))
+                    F.when(F.col("_seen"), F.lit("changed")).otherwise(F.lit("new")).alias("status")))
 
 
 def next_run_id(ledger: DataFrame) -> int:
