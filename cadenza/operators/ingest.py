@@ -14,23 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.operators.catalogue import latest_versions
+from cadenza.operators.joins import keys_for_join
 from cadenza.schema import CATALOGUE_COLUMNS, LEDGER_SCHEMA, SCALAR_COLUMNS
 from cadenza.sources.decode import decode_qualifying, decoded_rows
 from cadenza.sources.files import scan_track_files
 
 OUTCOMES = ("ingested", "failed", "started")
-# Largest key set (rows) that is broadcast to the executors instead of shuffled.
-BROADCAST_KEY_ROWS = 2_000_000
-
-
-def keys_for_join(keys: DataFrame, max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
-    """A key set to join against: broadcast when its counted size is small, else shuffled.
-
-    The key set is counted first, so the broadcast size is known, not
-    estimated; a larger set is left to a shuffle join, where adaptive
-    execution handles skewed keys.
-    """
-    return F.broadcast(keys) if keys.count() <= max_rows else keys
 
 
 def run_summary(ledger: DataFrame) -> DataFrame:

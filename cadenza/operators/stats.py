@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.columns import nan_to_null, pearson
+from cadenza.operators.joins import keys_for_join
 from cadenza.operators.quantiles import exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -162,3 +163,34 @@ def pairwise_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     r = rows.groupBy("_p").agg(F.regr_count("y", "x").alias("n"), pearson("x", "y").alias("corr"))
     return (_pair_names(df.sparkSession, pairs).join(F.broadcast(r), "_p", "left")
             .select("col_a", "col_b", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "corr"))
+
+
+def outliers_by_group(df: DataFrame, value: str = "duration", key: str = "year",
+                      fences: float = 3.0) -> DataFrame:
+    """Rows whose value lies more than ``fences`` interquartile ranges outside its group's quartiles.
+
+    Quartiles are exact (NaN and null left out).  Adds ``p25``, ``p75`` and
+    ``fence_low`` / ``fence_high``.  The per-group bounds have one row per
+    group; they are counted and broadcast when small, else joined by a
+    shuffle on the group key.
+    """
+    q = exact_quantiles(df.select(key, F.col(value).cast("double").alias("_v")), [key], "_v",
+                        (0.25, 0.75))
+    iqr = F.col("_q")[1] - F.col("_q")[0]
+    bounds = q.where(F.col("_q").isNotNull()).select(
+        key, F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p75"),
+        (F.col("_q")[0] - F.lit(fences) * iqr).alias("fence_low"),
+        (F.col("_q")[1] + F.lit(fences) * iqr).alias("fence_high"))
+    v = F.col(value)
+    return (df.where(v.isNotNull() & ~F.isnan(v))
+            .join(keys_for_join(bounds, 100_000), key)
+            .where((v < F.col("fence_low")) | (v > F.col("fence_high"))))
+
+
+def group_span(df: DataFrame, key: str = "artist_id", year: str = "year") -> DataFrame:
+    """Per key: first and last known year, rows with a known year and distinct known years."""
+    known = df.where(F.col(key).isNotNull() & (F.col(year) != 0))
+    per_year = known.groupBy(key, year).agg(F.count(F.lit(1)).alias("_c"))
+    return per_year.groupBy(key).agg(
+        F.min(year).alias("first_year"), F.max(year).alias("last_year"),
+        F.sum("_c").alias("tracks"), F.count(F.lit(1)).alias("years"))

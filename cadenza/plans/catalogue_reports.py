@@ -117,6 +117,19 @@ def track_feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return stats.pairwise_correlations(_known_numeric(spark, folder), CORRELATION_COLUMNS)
 
 
+def duration_outlier_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Known-year tracks whose duration lies beyond 3 interquartile ranges of their year's quartiles."""
+    songs = features.known_years(tables.songs(spark, folder).select(
+        "track_id", "source_path", "ingested_at", "year", "duration"))
+    out = stats.outliers_by_group(songs, "duration", "year", fences=3.0)
+    return out.select("track_id", "source_path", "ingested_at", "year", "duration", "p25", "p75")
+
+
+def artist_year_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Per artist: first and last known release year, known-year tracks and distinct known years."""
+    return stats.group_span(tables.songs(spark, folder).select("artist_id", "year"))
+
+
 # Catalogue maintenance ---------------------------------------------------
 
 def column_quality_report(spark: SparkSession, folder: str) -> DataFrame:
