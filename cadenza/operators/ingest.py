@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cadenza.operators.catalogue import latest_versions
 from cadenza.operators.joins import keys_for_join
 from cadenza.schema import CATALOGUE_COLUMNS, LEDGER_SCHEMA, SCALAR_COLUMNS
-from cadenza.sources.decode import decode_qualifying, decoded_rows
+from cadenza.sources.decode import decode_qualifying, decoded_rows, quarantine_rows
 from cadenza.sources.files import scan_track_files
 
 OUTCOMES = ("ingested", "failed", "started")
@@ -147,6 +147,27 @@ def upsert(songs: DataFrame, delivered: DataFrame, merged_at: datetime) -> DataF
     return kept.unionByName(new_rows.select(*CATALOGUE_COLUMNS))
 
 
+def upsert_into(table: str, files: DataFrame, quarantine: str, merged_at: datetime | None = None,
+                suffix: str = ".h5") -> int:
+    """Merge a delivery of track files into a versioned catalogue table; return the new version.
+
+    The latest committed version is read, the delivery is decoded once
+    (undecodable files are written to ``quarantine``), and the merged
+    catalogue is published as the next version, which readers switch to in
+    one step.  One writer at a time is assumed per table.
+    """
+    from cadenza.sources.writers import read_latest_version, write_version
+    spark = files.sparkSession
+    decoded = decode_qualifying(files, suffix).persist()
+    try:
+        quarantine_rows(decoded).write.mode("overwrite").parquet(quarantine)
+        current = read_latest_version(spark, table)
+        merged = upsert(current, decoded_rows(decoded), merged_at or datetime.now(timezone.utc))
+        return write_version(merged, table)
+    finally:
+        decoded.unpersist()
+
+
 def delivery_duplicates(delivered: DataFrame) -> DataFrame:
     """Track ids carried by more than one delivered file, with the sorted paths."""
     return (delivered.groupBy("track_id")

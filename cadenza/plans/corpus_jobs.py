@@ -242,17 +242,15 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the delivered files into the catalogue and return the published new version."""
+    """Merge the delivered files into a versioned copy of the catalogue; return the new version.
+
+    The stored catalogue is published as version 1 of a managed table, the
+    delivery is merged into it as version 2, and the version readers now see
+    is returned.
+    """
     out = fresh_dir(spark, "catalogue")
-    files = tables.track_files(spark, folder)
-    decoded = decode.decode_qualifying(files).persist()
-    try:
-        decode.quarantine_rows(decoded).write.parquet(f"{out}/quarantine")
-        merged = ingest.upsert(tables.songs(spark, folder), decode.decoded_rows(decoded),
-                               datetime.now(timezone.utc))
-        writers.write_version(merged, f"{out}/table")
-    finally:
-        decoded.unpersist()
+    writers.write_version(tables.songs(spark, folder), f"{out}/table")
+    ingest.upsert_into(f"{out}/table", tables.track_files(spark, folder), f"{out}/quarantine")
     return writers.read_latest_version(spark, f"{out}/table")
 
 
