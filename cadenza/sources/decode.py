@@ -55,9 +55,10 @@ def parse_groups(files: DataFrame, content: str = "content") -> DataFrame:
     framed = F.btrim(text, F.lit(_JSON_SPACE))
     # A corrupt mark can also mean a group of the wrong shape in a valid object;
     # only then is the text parsed again, as a map, to tell the two apart.
-    is_object = F.when(parsed["_corrupt_record"].isNull(), F.lit(True)).otherwise(
+    file = F.col("_file")
+    is_object = F.when(file["_corrupt_record"].isNull(), F.lit(True)).otherwise(
         F.from_json(text, "map<string,string>", _JSON_OPTIONS).isNotNull())
-    json_ok = (parsed.isNotNull() & is_object & framed.startswith("{") & framed.endswith("}"))
+    json_ok = (file.isNotNull() & is_object & framed.startswith("{") & framed.endswith("}"))
     out = (files.withColumn("_file", parsed)
            .withColumn("_utf8_ok", F.is_valid_utf8(text))
            .withColumn("_json_ok", json_ok))
