@@ -79,18 +79,29 @@ def _has_rows(group: str) -> Column:
     return F.coalesce(F.size(_songs(group)["rows"]) > 0, F.lit(False))
 
 
-def _field_index(group: str, name: str) -> Column:
-    """Zero-based index of ``name`` in the group's field list; -1 when absent."""
+_POSITIONS = {name: pos for positions in POSITIONAL_LAYOUT.values() for pos, name in positions}
+
+
+def _field_index(group: str, name: str, by_position: bool = False) -> Column:
+    """Zero-based index of ``name`` in the group's record; -1 when absent.
+
+    By name, the index is looked up in the field list.  ``by_position`` reads
+    the fields that have a fixed slot (see ``POSITIONAL_LAYOUT``) from that
+    slot whatever the field list says; :func:`field_layout` tells whether
+    that is safe for a file.
+    """
+    if by_position and name in _POSITIONS:
+        return F.lit(_POSITIONS[name])
     return F.coalesce(F.array_position(_songs(group)["fields"], F.lit(name)), F.lit(0)) - 1
 
 
-def _field_present(group: str, name: str) -> Column:
-    idx = _field_index(group, name)
+def _field_present(group: str, name: str, by_position: bool = False) -> Column:
+    idx = _field_index(group, name, by_position)
     return (idx >= 0) & F.coalesce(idx < F.size(_row0(group)), F.lit(False))
 
 
-def _field_value(group: str, name: str) -> Column:
-    raw = F.get(_row0(group), _field_index(group, name))
+def _field_value(group: str, name: str, by_position: bool = False) -> Column:
+    raw = F.get(_row0(group), _field_index(group, name, by_position))
     dtype = scalar_type(name)
     if dtype.simpleString() == "string":
         return raw
@@ -98,14 +109,14 @@ def _field_value(group: str, name: str) -> Column:
     return F.btrim(raw, F.lit('"')).try_cast(dtype)
 
 
-def _reason() -> Column:
+def _reason(by_position: bool = False) -> Column:
     groups_ok = F.lit(True)
     for g in GROUPS:
         groups_ok = groups_ok & _has_rows(g)
     fields_ok = F.lit(True)
     for g, fields in GROUP_FIELDS.items():
         for name, _ in fields:
-            fields_ok = fields_ok & _field_present(g, name)
+            fields_ok = fields_ok & _field_present(g, name, by_position)
     return (F.when(F.col("length") == 0, F.lit("empty"))
             .when(~F.col("_utf8_ok"), F.lit("not_utf8"))
             .when(~F.col("_json_ok"), F.lit("not_json"))
@@ -113,17 +124,19 @@ def _reason() -> Column:
             .when(~fields_ok, F.lit("missing_field")))
 
 
-def decode_track_files(files: DataFrame, content: str = "content") -> DataFrame:
+def decode_track_files(files: DataFrame, content: str = "content",
+                       by_position: bool = False) -> DataFrame:
     """Decode every row of a corpus listing.
 
     Returns the 15 scalar catalogue columns, ``artist_terms`` (stored order,
     empty when absent), ``source_path``, ``source_modified``, ``length`` and
-    ``reason`` (null for a decodable file).  The caller filters on qualifying
-    names first; see :func:`decode_qualifying`.
+    ``reason`` (null for a decodable file).  Fields are matched by name, or,
+    with ``by_position``, the fields that have a fixed slot are read from it.
+    The caller filters on qualifying names first; see :func:`decode_qualifying`.
     """
     parsed = parse_groups(files, content)
     owner = {name: g for g, fields in GROUP_FIELDS.items() for name, _ in fields}
-    columns = [_field_value(owner[c], c).alias(c) for c in SCALAR_COLUMNS]
+    columns = [_field_value(owner[c], c, by_position).alias(c) for c in SCALAR_COLUMNS]
     terms = F.coalesce(F.col("_g_metadata")["artist_terms"], F.array().cast("array<string>"))
     record = F.struct(
         *columns,
@@ -131,7 +144,7 @@ def decode_track_files(files: DataFrame, content: str = "content") -> DataFrame:
         F.col("path").alias("source_path"),
         F.col("modification_time").alias("source_modified"),
         F.col("length"),
-        _reason().alias("reason"),
+        _reason(by_position).alias("reason"),
     )
     # The record leaves through a generator.  A later filter on its fields
     # (such as ``reason IS NULL``) then stays above the parse instead of being
@@ -140,9 +153,9 @@ def decode_track_files(files: DataFrame, content: str = "content") -> DataFrame:
     return parsed.select(F.inline(F.array(record)))
 
 
-def decode_qualifying(files: DataFrame, suffix: str = ".h5") -> DataFrame:
+def decode_qualifying(files: DataFrame, suffix: str = ".h5", by_position: bool = False) -> DataFrame:
     """Decode the qualifying files of a listing (see :func:`decode_track_files`)."""
-    return decode_track_files(files.where(qualifies("path", suffix)))
+    return decode_track_files(files.where(qualifies("path", suffix)), by_position=by_position)
 
 
 def decoded_rows(decoded: DataFrame) -> DataFrame:
