@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import features, ingest, regression, stats
-from cadenza.operators.catalogue import latest_versions
 from cadenza.plans.catalogue_reports import top_pairs_from_songs
 from cadenza.schema import CORRELATION_MEASURES, TRACK_DETAIL_COLUMNS
 from cadenza.session import build_session, fresh_dir
@@ -77,25 +76,17 @@ def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")))
 
 
-def corpus_catalogue_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Tracks the corpus and the catalogue disagree on.
+def uncatalogued_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracks that decodable files carry but the catalogue has no row for: new tracks to ingest.
 
-    ``corpus_only``: a decodable file carries the track but the catalogue has
-    no row for it (path: the smallest such file path).  ``catalogue_only``:
-    the track's current catalogue row names a source file that is no longer
-    in the corpus listing (path: that source path).
+    One row per such track id: ``files``, the number of decodable files
+    carrying it, and ``path``, the smallest of their paths.
     """
     files = tables.track_files(spark, folder)
     songs = tables.songs(spark, folder)
-    delivered = _decoded(files).groupBy("track_id").agg(F.min("source_path").alias("path"))
-    corpus_only = (delivered.join(songs.select("track_id"), "track_id", "left_anti")
-                   .select("track_id", F.lit("corpus_only").alias("side"), "path"))
-    current = latest_versions(songs.select("track_id", "source_path", "ingested_at"))
-    listed = files.select(F.col("path").alias("source_path"))
-    catalogue_only = (current.join(listed, "source_path", "left_anti")
-                      .select("track_id", F.lit("catalogue_only").alias("side"),
-                              F.col("source_path").alias("path")))
-    return corpus_only.unionByName(catalogue_only)
+    delivered = _decoded(files).groupBy("track_id").agg(
+        F.count(F.lit(1)).alias("files"), F.min("source_path").alias("path"))
+    return delivered.join(songs.select("track_id"), "track_id", "left_anti")
 
 
 def scan_files(spark: SparkSession, folder: str) -> DataFrame:

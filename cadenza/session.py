@@ -42,23 +42,30 @@ def build_session(master: str | None = None, app_name: str = "cadenza",
     return spark
 
 
+_LOCAL_SCRATCH: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    Reads ``spark.checkpoint.dir``.  When it is unset and Spark runs in local
-    mode, a new scratch folder is created and recorded in the session; on a
-    cluster an unset value is an error, because a machine-local folder is not
-    visible to the executors.
+    Reads ``spark.checkpoint.dir`` from the session (or the SparkContext's
+    configuration).  When it is unset and Spark runs in local mode, one new
+    scratch folder per application is created and reused; on a cluster an
+    unset value is an error, because a machine-local folder is not visible to
+    the executors.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or sc.getConf().get("spark.checkpoint.dir", None))
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder every executor can reach")
-    path = tempfile.mkdtemp(prefix="cadenza-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    app = sc.applicationId
+    if app not in _LOCAL_SCRATCH:
+        _LOCAL_SCRATCH[app] = tempfile.mkdtemp(prefix="cadenza-")
+    return _LOCAL_SCRATCH[app]
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

@@ -1,6 +1,4 @@
 import os
-import shutil
-import tempfile
 
 import pytest
 
@@ -16,12 +14,11 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="cadenza-tests-")
-    session = build_session("local[4]", app_name="cadenza-tests", shuffle_partitions=4,
-                            extra_conf={"spark.checkpoint.dir": scratch})
+    # Intermediate tables go to the configured spark.checkpoint.dir, or, where none is
+    # configured, to the scratch folder the library makes in local mode.
+    session = build_session("local[4]", app_name="cadenza-tests", shuffle_partitions=4)
     yield session
     session.stop()
-    shutil.rmtree(scratch, ignore_errors=True)
 
 
 @pytest.fixture(scope="session")

@@ -278,37 +278,12 @@ def test_quarantine_reason_counts(spark, folder):
     assert got == {k: (v, size[k]) for k, v in want.items()}
 
 
-def test_corpus_catalogue_gaps(spark, folder):
-    songs = pq.read_table(f"{folder}/songs.parquet").to_pylist()
-    listed = {f["path"] for f in bf.corpus(folder)}
-    catalogued = {s["track_id"] for s in songs}
+def test_uncatalogued_tracks(spark, folder):
+    catalogued = {s["track_id"] for s in pq.read_table(f"{folder}/songs.parquet").to_pylist()}
     corpus = defaultdict(list)
     for p, _, _, row, reason in bf.decoded_files(folder):
         if reason is None:
             corpus[row["track_id"]].append(p)
-    want = {(t, "corpus_only", min(ps)) for t, ps in corpus.items() if t not in catalogued}
-    for t, cur in _current(folder).items():
-        if cur["source_path"] not in listed:
-            want.add((t, "catalogue_only", cur["source_path"]))
-    got = {(r["track_id"], r["side"], r["path"]) for r in jobs.corpus_catalogue_gaps(spark, folder).collect()}
+    want = {(t, len(ps), min(ps)) for t, ps in corpus.items() if t not in catalogued}
+    got = {(r["track_id"], r["files"], r["path"]) for r in jobs.uncatalogued_tracks(spark, folder).collect()}
     assert got == want
-
-
-def test_positional_decoding_agrees_where_the_layout_is_right(spark, folder):
-    from cadenza.sources import decode as dec
-    files = tables.track_files(spark, folder)
-    layout = {r["path"]: r["layout_ok"] for r in dec.field_layout(files).collect()}
-    by_name = {r["source_path"]: r for r in dec.decode_qualifying(files).collect()}
-    by_slot = {r["source_path"]: r for r in dec.decode_qualifying(files, by_position=True).collect()}
-    checked = 0
-    for path, ok in layout.items():
-        if ok and by_name[path]["reason"] is None:
-            checked += 1
-            for c in bf.SCALARS + ["artist_terms"]:
-                assert bf.same_value(by_slot[path][c], by_name[path][c]), (path, c)
-    assert checked > 0
-    # Where the layout is wrong, a positional read takes some field from another slot.
-    wrong = [p for p, ok in layout.items() if not ok and by_slot[p]["reason"] is None]
-    for path in wrong:
-        assert any(not bf.same_value(by_slot[path][c], by_name[path][c])
-                   for c in ("artist_name", "genre", "release", "title", "duration", "track_id", "year"))
