@@ -59,8 +59,9 @@ def term_pairs(sets: DataFrame, key: str = "artist_id", terms: str = "terms") ->
 def total_pairs(sets: DataFrame, terms: str = "terms", key: str = "artist_id") -> DataFrame:
     """One row: ``total`` pair occurrences (sum of k(k-1)/2) and the number of ``artists``."""
     k = F.size(terms).cast("long")
+    # Each k(k-1) is even, so halving the 64-bit sum with a shift is exact.
     return sets.agg(
-        F.coalesce(F.sum(k * (k - 1) / 2), F.lit(0)).cast("long").alias("total"),
+        F.coalesce(F.shiftright(F.sum(k * (k - 1)), 1), F.lit(0).cast("long")).alias("total"),
         F.count(key).alias("artists"))
 
 
