@@ -10,6 +10,11 @@ under the session's shared folder.
 Run from the command line::
 
     python -m cadenza.plans.corpus_jobs <job> <corpus-root> <output-folder>
+
+where <job> is ``ingest``, ``incremental`` (repeatable: ingests only new or
+changed files), ``stream`` (repeatable, checkpointed) or one of the analyses
+``track_details``, ``artist_features``, ``duration_summary``,
+``tag_cooccurrence``, ``yearly_correlation``, ``year_regression``.
 """
 
 from __future__ import annotations
@@ -23,10 +28,11 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import features, ingest, regression, stats
 from cadenza.plans.catalogue_reports import top_pairs_from_songs
-from cadenza.schema import CORRELATION_MEASURES, TRACK_DETAIL_COLUMNS
+from cadenza.schema import CORRELATION_MEASURES, LEDGER_SCHEMA, TRACK_DETAIL_COLUMNS
 from cadenza.session import build_session, fresh_dir
 from cadenza.sources import decode, tables, writers
-from cadenza.sources.files import list_corpus, scan_track_files
+from cadenza.sources.files import list_corpus, scan_track_files, stream_corpus
+from cadenza.streaming import ingest_stream
 
 CATALOGUE_OUTPUT_COLUMNS = (
     "track_id", "artist_id", "artist_name", "release", "title", "genre", "artist_location",
@@ -245,7 +251,36 @@ def upsert_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return writers.read_latest_version(spark, f"{out}/table")
 
 
+def ingest_corpus_job(files: DataFrame, output: str) -> DataFrame:
+    """Ingest a whole corpus into ``<output>/catalogue`` and ``<output>/quarantine``."""
+    catalogue_path, _ = ingest_job(files, output)
+    return files.sparkSession.read.parquet(catalogue_path)
+
+
+def incremental_job(files: DataFrame, output: str) -> DataFrame:
+    """Ingest only new or changed files, keeping the ledger in ``<output>/ledger``.
+
+    Run it again on the same output folder to pick up later deliveries; files
+    already ingested in their current version are skipped, and a run stopped
+    part-way is repeated in place.  Returns the committed catalogue rows.
+    """
+    spark = files.sparkSession
+    catalogue_dir, ledger_dir = f"{output}/catalogue", f"{output}/ledger"
+    ingest.incremental_ingest(files, spark.createDataFrame([], LEDGER_SCHEMA),
+                              catalogue_dir, ledger_dir)
+    return ingest.committed_catalogue(spark, catalogue_dir, ledger_dir)
+
+
+def stream_job(root: str, output: str) -> DataFrame:
+    """Ingest every file that has landed under ``root`` since the last call (checkpointed)."""
+    spark = SparkSession.getActiveSession()
+    ingest_stream.ingest_files(stream_corpus(spark, root), f"{output}/out", f"{output}/checkpoint")
+    return ingest_stream.stream_catalogue(spark, f"{output}/out")
+
+
 JOBS = {
+    "ingest": ingest_corpus_job,
+    "incremental": incremental_job,
     "track_details": track_details_job,
     "artist_features": artist_features_job,
     "duration_summary": duration_summary_job,
@@ -257,12 +292,16 @@ JOBS = {
 
 def main(argv: list[str] | None = None) -> int:
     args = list(sys.argv[1:] if argv is None else argv)
-    if len(args) != 3 or args[0] not in JOBS:
-        print(f"usage: corpus_jobs {{{','.join(JOBS)}}} <corpus-root> <output-folder>")
+    names = list(JOBS) + ["stream"]
+    if len(args) != 3 or args[0] not in names:
+        print(f"usage: corpus_jobs {{{','.join(names)}}} <corpus-root> <output-folder>")
         return 2
     name, root, output = args
     spark = build_session()
-    JOBS[name](list_corpus(spark, root), output)
+    if name == "stream":
+        stream_job(root, output)
+    else:
+        JOBS[name](list_corpus(spark, root), output)
     return 0
 
 

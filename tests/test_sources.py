@@ -66,3 +66,25 @@ def test_streaming_folder_ingest(spark, corpus_tree, tmp_path):
     want = decode.decoded_rows(decode.decode_qualifying(tables.track_files(spark, folder))) \
         .drop("source_modified")
     assert_same(*rows_of(got.select(*want.columns)), *rows_of(want))
+
+
+def test_incremental_command_line_runs_are_idempotent(spark, corpus_tree, tmp_path):
+    root, folder = corpus_tree
+    out = str(tmp_path / "inc")
+    assert jobs.main(["incremental", root, out]) == 0
+    first = spark.read.parquet(f"{out}/catalogue").count()
+    assert jobs.main(["incremental", root, out]) == 0
+    rows = jobs.incremental_job(list_corpus(spark, root), out)
+    paths = [r["source_path"] for r in rows.collect()]
+    want = decode.decoded_rows(decode.decode_qualifying(tables.track_files(spark, folder))).count()
+    assert first == want and len(paths) == len(set(paths)) == want
+
+
+def test_stream_command_line_resumes(spark, corpus_tree, tmp_path):
+    root, folder = corpus_tree
+    out = str(tmp_path / "stream")
+    assert jobs.main(["stream", root, out]) == 0
+    assert jobs.main(["stream", root, out]) == 0
+    got = ingest_stream.stream_catalogue(spark, f"{out}/out").count()
+    want = decode.decoded_rows(decode.decode_qualifying(tables.track_files(spark, folder))).count()
+    assert got == want
