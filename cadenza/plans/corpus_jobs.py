@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import json
 import sys
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

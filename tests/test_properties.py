@@ -5,7 +5,6 @@ import math
 import numpy as np
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from cadenza.operators import cooccurrence, regression, stats
 from cadenza.operators.quantiles import exact_quantiles

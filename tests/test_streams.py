@@ -5,7 +5,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from cadenza.operators import cooccurrence, stats, features
+from cadenza.operators import cooccurrence
 from cadenza.plans import catalogue_reports as reports
 from cadenza.schema import CATALOGUE_SCHEMA, TRACK_FILES_SCHEMA
 from cadenza.sources import decode, tables
