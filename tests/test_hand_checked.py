@@ -121,7 +121,8 @@ def test_split_is_stable_and_disjoint(spark):
     b = {r["year"]: r["t"] for r in years.repartition(7).select(
         "year", regression.is_test(F.col("year")).alias("t")).collect()}
     assert a == b and len(a) == 51
-    assert 0 < sum(a.values()) < 51
+    assert sorted(y for y, t in a.items() if t) == [1966, 1969, 1971, 1978, 1984, 1985, 1986, 1987,
+                                                   1993, 1995, 2001, 2003, 2006, 2008]
 
 
 def test_empty_training_set_is_an_error(spark):
