@@ -183,26 +183,32 @@ def _run_job(job, spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def track_details_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the listed corpus and return each decodable file's 14-field track record."""
     return _run_job(track_details_job, spark, folder, "track-details")
 
 
 def artist_features_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Year, loudness and artist figures of each decodable file, also written as lines."""
     return _run_job(artist_features_job, spark, folder, "artist-features")
 
 
 def duration_summary_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Duration five-number summary per known year of the decoded corpus, also written as text."""
     return _run_job(duration_summary_job, spark, folder, "duration-summary")
 
 
 def tag_cooccurrence_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 most shared tag pairs of the decoded corpus, also written as CSV."""
     return _run_job(tag_cooccurrence_job, spark, folder, "tag-cooccurrence")
 
 
 def yearly_correlation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson r among year and six yearly means of the decoded corpus (21 rows)."""
     return _run_job(yearly_correlation_job, spark, folder, "yearly-correlation")
 
 
 def year_regression_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out year predictions of the year model trained on the decoded corpus."""
     return _run_job(year_regression_job, spark, folder, "year-regression")
 
 
