@@ -144,8 +144,8 @@ def test_incremental_ingest_resumes_without_duplicates(spark, folder, tmp_path):
         .join(rows.select(F.col("source_path").alias("path")), "path", "left_semi").count() == 0
 
 
-def test_artist_features_job_text_reads_back(spark, sf001, tmp_path):
-    files = tables.track_files(spark, sf001)
+def test_artist_features_job_text_reads_back(spark, folder, tmp_path):
+    files = tables.track_files(spark, folder)
     rows = jobs.artist_features_job(files, str(tmp_path)).collect()
     lines = []
     for part in glob.glob(str(tmp_path / "artist_features" / "part-*")):
@@ -164,8 +164,8 @@ def test_artist_features_job_text_reads_back(spark, sf001, tmp_path):
     assert nan_key(got) == nan_key(want)
 
 
-def test_tag_cooccurrence_job_csv(spark, sf001, tmp_path):
-    files = tables.track_files(spark, sf001)
+def test_tag_cooccurrence_job_csv(spark, folder, tmp_path):
+    files = tables.track_files(spark, folder)
     top = jobs.tag_cooccurrence_job(files, str(tmp_path)).orderBy("rank").collect()
     parts = sorted(glob.glob(str(tmp_path / "artist_genres" / "part-*")))
     raw = b"".join(open(p, "rb").read() for p in parts)
@@ -175,8 +175,8 @@ def test_tag_cooccurrence_job_csv(spark, sf001, tmp_path):
     assert [float(p) for _, _, p in read] == [r["pct"] for r in top]
 
 
-def test_duration_summary_job_lines(spark, sf001, tmp_path):
-    files = tables.track_files(spark, sf001)
+def test_duration_summary_job_lines(spark, folder, tmp_path):
+    files = tables.track_files(spark, folder)
     summary = {r["year"]: r for r in jobs.duration_summary_job(files, str(tmp_path)).collect()}
     lines = []
     for part in glob.glob(str(tmp_path / "duration" / "part-*")):
