@@ -160,7 +160,7 @@ def upsert_into(table: str, files: DataFrame, quarantine: str, merged_at: dateti
     spark = files.sparkSession
     decoded = decode_qualifying(files, suffix).persist()
     try:
-        quarantine_rows(decoded).write.mode("overwrite").parquet(quarantine)
+        quarantine_rows(decoded).write.mode("errorifexists").parquet(quarantine)
         current = read_latest_version(spark, table)
         merged = upsert(current, decoded_rows(decoded), merged_at or datetime.now(timezone.utc))
         return write_version(merged, table)
