@@ -54,3 +54,21 @@ def test_group_means_use_partial_aggregation(spark, sf001):
     plan = _plan(reports.yearly_means(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1
     assert len(re.findall(r"HashAggregate\(keys=\[year#\d+\], functions=\[partial_", plan)) == 1
+
+
+def test_exact_quartiles_never_use_a_per_group_percentile_buffer(spark, sf001):
+    for name in ("duration_five_numbers", "duration_five_numbers_skip_nan", "measure_quartiles_by_year"):
+        plan = _plan(getattr(reports, name)(spark, sf001))
+        assert "percentile(" not in plan and "Percentile" not in plan, name
+
+
+def test_top_pairs_plan_is_lean(spark, sf001):
+    df = reports.top_pairs_from_songs(reports.tables.songs(spark, sf001))
+    df.collect()
+    plan = _plan(df)
+    assert "TakeOrderedAndProject(limit=50" in plan
+    assert "ReusedExchange" in plan
+    assert "partial_collect_set" in plan and "partial_count" in plan
+    final = plan.split("== Initial Plan ==")[0]
+    # Two shuffles: by artist for the tag sets, by pair for the counts (the total reuses the latter).
+    assert len(re.findall(r"\+- Exchange hashpartitioning", final)) == 2
