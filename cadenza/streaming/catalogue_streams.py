@@ -89,10 +89,12 @@ def maintain_duration_five_numbers(stream: DataFrame, work: str, checkpoint: str
         # Values go to batch=<id>/year=<y>; rewriting the batch folder makes a replay idempotent.
         (batch.select("duration", "year").write.mode("overwrite").partitionBy("year")
          .parquet(f"{values_root}/batch={batch_id}"))
+        # The years a batch touches are few (bounded by the year domain); naming them
+        # as literals lets Spark prune the value folders of every other year.
+        touched = [r[0] for r in batch.select("year").distinct().collect()]
         values = read_batches(spark, values_root)
-        values = values.where(F.col("batch") <= F.lit(batch_id))
-        touched = batch.select("year").distinct()
-        summary = stats.five_number_summary(values.join(touched, "year", "left_semi"))
+        values = values.where((F.col("batch") <= F.lit(batch_id)) & F.col("year").isin(touched))
+        summary = stats.five_number_summary(values)
         write_batch(summary, summary_root, batch_id)
 
     run_available(_known(stream).select("year", "duration"), handle, checkpoint)
