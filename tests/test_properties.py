@@ -73,3 +73,28 @@ def test_five_numbers_are_ordered(spark, rows):
         nums = [r[c] for c in ("min_duration", "p25", "p50", "p75", "max_duration")]
         if nums[0] is not None:
             assert nums == sorted(nums)
+
+
+doubles = st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True),
+                    st.sampled_from([5e-324, 1.7976931348623157e308, -0.0, 1e-5, 0.1, 1e21]))
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.integers(-5, 3000)), doubles, doubles),
+                     min_size=1, max_size=50))
+def test_formatted_numbers_read_back_exactly(spark, rows):
+    from cadenza.functions.columns import format_line
+    df = spark.createDataFrame(rows, "year int, a double, b double")
+    lines = [r[0] for r in df.select(format_line(["year", "a", "b"])).collect()]
+    assert len(lines) == len(rows)
+    for line, (year, a, b) in zip(lines, rows):
+        y, x, z = line.split(",")
+        assert (int(y) if y else None) == year
+        for text, want in ((x, a), (z, b)):
+            if want is None:
+                assert text == ""
+            elif math.isnan(want):
+                assert text == "NaN"
+            else:
+                got = float(text)
+                assert got == want and math.copysign(1, got) == math.copysign(1, want)
