@@ -125,6 +125,18 @@ def duration_outlier_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("track_id", "source_path", "ingested_at", "year", "duration", "p25", "p75")
 
 
+def tempo_outlier_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Known-year tracks whose detected tempo lies beyond 3 interquartile ranges of their year's.
+
+    A tempo of 0 means no tempo was detected; such rows are left out of the
+    quartiles and of the result.
+    """
+    songs = features.known_years(tables.songs(spark, folder).select(
+        "track_id", "source_path", "ingested_at", "year", "tempo")).where(F.col("tempo") != 0)
+    out = stats.outliers_by_group(songs, "tempo", "year", fences=3.0)
+    return out.select("track_id", "source_path", "ingested_at", "year", "tempo", "p25", "p75")
+
+
 def artist_year_span(spark: SparkSession, folder: str) -> DataFrame:
     """Per artist: first and last known release year, known-year tracks and distinct known years."""
     return stats.group_span(tables.songs(spark, folder).select("artist_id", "year"))
