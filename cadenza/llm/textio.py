@@ -49,9 +49,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def piece_hashes(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A 64-bit fingerprint of each piece ``codes[starts[i]:starts[i + 1]]`` (the last one runs to the end)."""
-    if len(starts) == 0:
-        return np.zeros(0, np.uint64)
-    lengths = np.diff(starts, append=len(codes))
-    place = np.arange(len(codes)) - np.repeat(starts, lengths)
-    factors = spread(int(lengths.max()))
-    return mix(np.add.reduceat((codes.astype(np.uint64) + np.uint64(1)) * factors[place], starts))
+    found = [np.zeros(0, np.uint64)]
+    steps = np.unique(np.searchsorted(starts, np.arange(0, len(codes), 1 << 18))) if len(starts) else []
+    for a, b in zip([0, *steps], [*steps, len(starts)]):
+        if a == b:
+            continue
+        own, first = codes[starts[a]:starts[b] if b < len(starts) else len(codes)], starts[a:b] - starts[a]
+        lengths = np.diff(first, append=len(own))
+        place = np.arange(len(own)) - np.repeat(first, lengths)
+        found.append(mix(np.add.reduceat((own + np.uint64(1)) * spread(int(lengths.max()))[place], first)))
+    return np.concatenate(found)

@@ -69,30 +69,37 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], slots: int | None = N
     slots = slots or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = spark.sparkContext.broadcast(ranks)
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def places_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return split(batches, False)
+
+    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return split(batches, True)
+
+    def split(batches: Iterator[pa.RecordBatch], as_words: bool) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
         for k, chunk in enumerate(text_chunks(batches)):
             words, hashes, tokens, counts = distinct_tokens(chunk.column("text").to_pylist())
             slot = (hashes % np.uint64(slots)).astype(np.int64)
             order = np.argsort(slot, kind="stable")
-            place = np.empty(len(order), np.int64)
-            place[order] = np.arange(len(order))
-            rows = [((task + k) % slots, task + k, -1, pack(place[tokens], counts)),
-                    ((task + k) % slots, task + k, -2, _column_bytes(chunk.column("doc_id")))]
+            if not as_words:
+                place = np.empty(len(order), np.int64)
+                place[order] = np.arange(len(order))
+                yield _rows([(0, task + k, -1, pack(place[tokens], counts)), (0, task + k, -2, _column_bytes(chunk.column("doc_id")))])
+                continue
+            rows = []
             cuts = np.flatnonzero(np.diff(slot[order], prepend=-1)).tolist()
             for a, b in zip(cuts, [*cuts[1:], len(order)]):
                 own = [words[i].encode("utf-8", "surrogatepass") for i in order[a:b].tolist()]
                 sizes = np.fromiter(map(len, own), "<u4", len(own))
                 rows.append((int(slot[order[a]]), task + k, a, zlib.compress(np.array([len(own)], "<u4").tobytes() + sizes.tobytes() + b"".join(own), 1)))
-            yield _rows(rows)
+            if rows:
+                yield _rows(rows)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known = word_encoder(shared.value), {}
         for batch in batches:
             payloads = batch.column("payload").to_pylist()
             for i, part in enumerate(batch.column("part").to_pylist()):
-                if part < 0:
-                    continue
                 raw = zlib.decompress(payloads[i])
                 n = int.from_bytes(raw[:4], "little")
                 ends = np.cumsum(np.frombuffer(raw, "<u4", n, 4), dtype=np.int64) + 4 + 4 * n
@@ -118,9 +125,10 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], slots: int | None = N
         of_text = np.concatenate([[0], np.cumsum(length)])[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
         return pa.table({"doc_id": doc_ids.combine_chunks(), "ids": pa.ListArray.from_arrays(pa.array(of_text.astype(np.int32)), pa.array(ids))})
 
-    packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(split, _PACKED)
-    encoded = packed.repartition("slot").mapInArrow(encode, _PACKED)
-    return encoded.groupBy("block").applyInArrow(join, "doc_id long, ids array<int>")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    encoded = texts.mapInArrow(words_of, _PACKED).repartition("slot").mapInArrow(encode, _PACKED)
+    # Texts are split twice, as that costs less than sending their places through the words' shuffle too.
+    return encoded.union(texts.mapInArrow(places_of, _PACKED)).groupBy("block").applyInArrow(join, "doc_id long, ids array<int>")
 
 
 def _column_bytes(column: pa.Array) -> bytes:
@@ -149,10 +157,9 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(table)
 
     @F.pandas_udf("binary")
-    def token_bytes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def token_bytes(ids: pd.Series) -> pd.Series:
         token = shared.value.__getitem__
-        for ids in batches:
-            yield pd.Series([b"".join(map(token, x.tolist())) if x is not None else b"" for x in ids], dtype=object)
+        return pd.Series([b"".join(map(token, x.tolist())) if x is not None else b"" for x in ids], dtype=object)
 
     return encoded.withColumn("bytes", token_bytes("ids"))
 
