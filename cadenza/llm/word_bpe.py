@@ -30,6 +30,7 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Words that one encoding task remembers; more are encoded again when they return.
 REMEMBERED = 1_000_000
 
+PLACES, DOC_IDS = 0, 1
 _PACKED = "slot int, block long, part int, payload binary"
 
 
@@ -84,7 +85,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], slots: int | None = N
             if not as_words:
                 place = np.empty(len(order), np.int64)
                 place[order] = np.arange(len(order))
-                yield _rows([(0, task + k, -1, pack(place[tokens], counts)), (0, task + k, -2, _column_bytes(chunk.column("doc_id")))])
+                yield _rows([(0, task + k, PLACES, pack(place[tokens], counts)), (0, task + k, DOC_IDS, _column_bytes(chunk.column("doc_id")))])
                 continue
             rows = []
             cuts = np.flatnonzero(np.diff(slot[order], prepend=-1)).tolist()
@@ -115,10 +116,10 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], slots: int | None = N
                 payloads[i] = pack(np.fromiter(map(len, found), np.int64, n), np.array([x for ids in found for x in ids], np.int64))
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(payloads, pa.binary())], names=batch.schema.names)
 
-    def join(rows: pa.Table) -> pa.Table:
-        parts = dict(zip(rows.column("part").to_pylist(), rows.column("payload").to_pylist()))
-        places, counts = unpack(parts.pop(-1), 2)
-        doc_ids = pa.ipc.open_stream(parts.pop(-2)).read_all().column(0)
+    def join(words: pa.Table, own: pa.Table) -> pa.Table:
+        parts, texts = (dict(zip(x.column("part").to_pylist(), x.column("payload").to_pylist())) for x in (words, own))
+        places, counts = unpack(texts[PLACES], 2)
+        doc_ids = pa.ipc.open_stream(texts[DOC_IDS]).read_all().column(0)
         encoded = [unpack(parts[k], 2) for k in sorted(parts)]
         ends = np.cumsum(np.concatenate([np.zeros(0, np.int64), *(x[0] for x in encoded)]), dtype=np.int64)
         ids, length = gather(np.concatenate([np.zeros(0, "<u4"), *(x[1] for x in encoded)]).astype(np.int32), ends, places.astype(np.int64))
@@ -128,7 +129,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], slots: int | None = N
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     encoded = texts.mapInArrow(words_of, _PACKED).repartition("slot").mapInArrow(encode, _PACKED)
     # Texts are split twice, as that costs less than sending their places through the words' shuffle too.
-    return encoded.union(texts.mapInArrow(places_of, _PACKED)).groupBy("block").applyInArrow(join, "doc_id long, ids array<int>")
+    places = texts.mapInArrow(places_of, _PACKED)
+    return encoded.groupBy("block").cogroup(places.groupBy("block")).applyInArrow(join, "doc_id long, ids array<int>")
 
 
 def _column_bytes(column: pa.Array) -> bytes:
