@@ -36,7 +36,8 @@ from cadenza.session import fresh_dir
 
 VOCABULARY, END_ID = "byte_bpe_50k.json", 0
 #: Times that pairs are replaced, and how often a pair must occur for a rule.
-ROUNDS, LEAST = 8, 8
+ROUNDS, LEAST = 6, 16
+SLOT_BITS = 20
 REMEMBERED = 500_000
 
 _SCHEMA = ("shard int, block int, base long, doc_ids array<long>, n_tokens array<int>, rules binary, spans binary, "
@@ -53,6 +54,10 @@ def read_vocabulary(path: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): rank for token, rank in tokenizer["model"]["vocab"].items() if token not in special}
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)
+
+
 def compress(ids: np.ndarray, ends: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Rules, their spans, the remaining sequence and each text's end in it.  No rule crosses the end of a text."""
     symbols = ids.astype(np.uint64)
@@ -66,7 +71,10 @@ def compress(ids: np.ndarray, ends: np.ndarray, base: int) -> tuple[np.ndarray,
         frequent = ordered[edges[:-1]][np.diff(edges) >= LEAST]
         if not len(frequent):
             break
-        place = np.minimum(np.searchsorted(frequent, pairs), len(frequent) - 1)
+        # A pair that loses its slot to another one waits for the next round.
+        slots = np.zeros(1 << SLOT_BITS, np.int32)
+        slots[_slot(frequent)] = np.arange(len(frequent))
+        place = slots[_slot(pairs)]
         hit = (frequent[place] == pairs) & ~last[:-1]
         at = np.flatnonzero(hit)
         run = np.flatnonzero(np.diff(at, prepend=-2) != 1)
