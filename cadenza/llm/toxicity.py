@@ -26,7 +26,7 @@ PASSAGE = 25
 #: Texts that an n-gram must occur in to be learnt, and the damping of first steps.
 MIN_TEXTS, CAUTION = 3, 1e-6
 #: Bytes of labelled text that training reads at most; texts are taken in the order of a hash.
-TRAIN_BYTES = 12_000_000
+TRAIN_BYTES = 6_000_000
 
 
 def _fold() -> np.ndarray:
@@ -93,10 +93,17 @@ class SubwordModel:
             if len(labels):
                 self.bias[int(labels[0])] = 3.0
             return self
-        found, text = subwords(texts)
-        bucket, of = (np.concatenate(x) for x in zip(*found))
-        length = np.maximum(np.bincount(of, minlength=len(text)), 1)
-        key, times = np.unique(of.astype(np.int64) << BUCKET_BITS | bucket, return_counts=True)
+        keys, times, length, text = [], [], [], []
+        for k in range(0, len(texts), 200):
+            found, own = subwords(texts[k:k + 200])
+            bucket, of = (np.concatenate(x) for x in zip(*found))
+            length.append(np.bincount(of, minlength=len(own)))
+            key, n = np.unique(of.astype(np.int64) << BUCKET_BITS | bucket, return_counts=True)
+            keys.append(key + (sum(map(len, text)) << BUCKET_BITS))
+            times.append(n.astype(np.int32))
+            text.append(own + k)
+        key, times, length, text = map(np.concatenate, (keys, times, length, text))
+        length = np.maximum(length, 1)
         bucket, of = (key & ((1 << BUCKET_BITS) - 1)).astype(np.int32), key >> BUCKET_BITS
         seen_in = np.bincount(np.unique(text[of].astype(np.int64) << BUCKET_BITS | bucket) & ((1 << BUCKET_BITS) - 1), minlength=1 << BUCKET_BITS)
         usual = seen_in[bucket] >= MIN_TEXTS
