@@ -119,8 +119,8 @@ def _misra_gries(counters: int):
     """A per-partition Misra-Gries summary over Arrow batches of pairs.
 
     Keeps at most ``counters`` counts.  Whenever more are held, the
-    (counters+1)-th largest count is subtracted from all of them and the
-    non-positive ones are dropped; each count then underestimates the true
+    (counters+1)-th largest count is subtracted from the larger ones and the
+    rest is dropped; counts may reach 0, so evenly spread pairs still leave some.  Each count then underestimates the true
     partition count by at most (pairs in the partition) / (counters + 1).
     """
     def summarize(batches):
@@ -131,9 +131,8 @@ def _misra_gries(counters: int):
             sizes = batch.groupby(["term_a", "term_b"]).size()
             counts = sizes if counts is None else counts.add(sizes, fill_value=0)
             if len(counts) > counters:
-                cut = counts.nlargest(counters + 1).iloc[-1]
-                counts = counts - cut
-                counts = counts[counts > 0]
+                largest = counts.nlargest(counters + 1)
+                counts = largest.iloc[:-1] - largest.iloc[-1]
         if counts is not None and len(counts):
             out = counts.astype("int64").rename("c").reset_index()
             out.columns = ["term_a", "term_b", "c"]

@@ -110,7 +110,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence
     def interpolate(p: Column) -> Column:
         lo = F.element_at("_at", F.floor(p).cast("long"))
         hi = F.element_at("_at", F.ceil(p).cast("long"))
-        return lo + (p - F.floor(p)) * (hi - lo)
+        # Infinite neighbours would give inf - inf.
+        return F.when((lo == hi) | (lo == float("-inf")), lo).otherwise(lo + (p - F.floor(p)) * (hi - lo))
 
     quantiles = F.when(F.col("_n") > 0, F.array(*[interpolate(p) for p in positions]))
     return (stats.join(chosen, keys, "left")

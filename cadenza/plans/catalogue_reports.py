@@ -304,11 +304,17 @@ def fit_year_normal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def year_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on about 80% of usable years, report mean relative error on the held-out years."""
+    """Train on about 80% of usable years, report mean relative error on the held-out years.
+
+    The fitted parameters and the test years' predictions are written as tables ``model`` and
+    ``predictions`` of a new folder ``year-model-...`` in the shared folder.
+    """
     flagged = regression.flag_test_years(_usable(spark, folder))
     model = regression.fit_gd(flagged.where(~F.col("is_test")))
-    score = regression.mean_relative_error(
-        regression.predict(flagged.where(F.col("is_test")), model))
+    work = fresh_dir(spark, "year-model")
+    regression.model_frame(spark, model, ["w_duration", "w_tempo", "w_loudness"]).write.parquet(f"{work}/model")
+    predictions = writers.stored(regression.predict(flagged.where(F.col("is_test")), model), f"{work}/predictions")
+    score = regression.mean_relative_error(predictions)
     counts = flagged.agg(
         F.sum(F.when(~F.col("is_test"), 1).otherwise(0)).cast("long").alias("n_train"),
         F.sum(F.when(F.col("is_test"), 1).otherwise(0)).cast("long").alias("n_test"))

@@ -172,7 +172,8 @@ def year_regression_job(files: DataFrame, output: str) -> DataFrame:
         usable.unpersist()
     report = {"weights": dict(zip(["duration", "tempo", "loudness"], model.weights)),
               "intercept": model.intercept, "iterations": model.iterations,
-              "avg_error": score["avg_error"], "n": score["n"]}
+              "avg_error": score["avg_error"], "n": score["n"],
+              "test_rows": spark.read.parquet(f"{output}/predictions").count()}
     spark.createDataFrame([(json.dumps(report),)], "value string").coalesce(1).write.text(
         f"{output}/model")
     return spark.read.parquet(f"{output}/predictions").select("year", "prediction")

@@ -53,12 +53,10 @@ def parse_groups(files: DataFrame, content: str = "content") -> DataFrame:
     text = _text(F.col(content))
     parsed = F.from_json(text, _FILE_SCHEMA, _JSON_OPTIONS)
     framed = F.btrim(text, F.lit(_JSON_SPACE))
-    # A corrupt mark can also mean a group of the wrong shape in a valid object;
-    # only then is the text parsed again, as a map, to tell the two apart.
-    file = F.col("_file")
-    is_object = F.when(file["_corrupt_record"].isNull(), F.lit(True)).otherwise(
-        F.from_json(text, "map<string,string>", _JSON_OPTIONS).isNotNull())
-    json_ok = (file.isNotNull() & is_object & framed.startswith("{") & framed.endswith("}"))
+    # The parser stops after the first object; as a list, the text shows whether more follows.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _JSON_OPTIONS)
+    json_ok = (F.col("_file").isNotNull() & F.coalesce(F.size(listed) == 1, F.lit(False))
+               & framed.startswith("{") & framed.endswith("}"))
     out = (files.withColumn("_file", parsed)
            .withColumn("_utf8_ok", F.is_valid_utf8(text))
            .withColumn("_json_ok", json_ok))
@@ -106,7 +104,11 @@ def _field_value(group: str, name: str, by_position: bool = False) -> Column:
     if dtype.simpleString() == "string":
         return raw
     # Spark renders the non-finite tokens NaN and Infinity as quoted text.
-    return F.btrim(raw, F.lit('"')).try_cast(dtype)
+    text = F.btrim(raw, F.lit('"'))
+    if dtype.simpleString() != "int":
+        return text.try_cast(dtype)
+    number = text.try_cast("double")  # whole numbers may be written as 1999.0
+    return F.when(number % 1 == 0, number.try_cast(dtype))
 
 
 def _reason(by_position: bool = False) -> Column:

@@ -22,6 +22,12 @@ BINARY_FILE_SCHEMA = T.StructType([
 ])
 
 
+#: Age limit for files of a stream, in effect none: by default Spark leaves out files that are a week
+#: older than the newest one.  A stream remembers every path it has read; very large trees are better
+#: ingested by the ledger.
+ANY_AGE = "36500d"
+
+
 def file_name(path: Column | str = "path") -> Column:
     """The text after the last '/' of a path."""
     return F.regexp_extract(F.col(path) if isinstance(path, str) else path, r"([^/]*)$", 1)
@@ -68,6 +74,7 @@ def stream_corpus(spark: SparkSession, root: str, suffix: str = ".h5",
     reader = (spark.readStream.format("binaryFile")
               .schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", "true")
+              .option("maxFileAge", ANY_AGE)
               .option("pathGlobFilter", _case_free_glob(suffix)))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

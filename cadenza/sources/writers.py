@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.columns import format_line
@@ -31,18 +31,14 @@ def write_excel_csv(df: DataFrame, cols: Sequence[str], path: str, order_by: str
     With ``order_by`` the (small, already ranked) result is written as one
     ordered part file.
     """
-    out = df.select(*cols)
+    def field(name: str) -> Column:
+        text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        return F.when(text.rlike('[",\r\n]'), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+
     if order_by:
-        out = out.orderBy(order_by).coalesce(1)
-    (out.write.mode(mode)
-     .option("header", "false")
-     .option("quote", '"')
-     .option("escape", '"')
-     .option("lineSep", "\r\n")
-     .option("emptyValue", "")
-     .option("ignoreLeadingWhiteSpace", "false")
-     .option("ignoreTrailingWhiteSpace", "false")
-     .csv(path))
+        df = df.orderBy(order_by).coalesce(1)
+    lines = df.select(F.concat_ws(",", *map(field, cols)).alias("value"))
+    lines.write.mode(mode).option("lineSep", "\r\n").text(path)
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:

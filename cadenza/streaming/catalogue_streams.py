@@ -92,7 +92,7 @@ def maintain_duration_five_numbers(stream: DataFrame, work: str, checkpoint: str
         # The years a batch touches are few (bounded by the year domain); naming them
         # as literals lets Spark prune the value folders of every other year.
         touched = [r[0] for r in batch.select("year").distinct().collect()]
-        values = read_batches(spark, values_root)
+        values = read_batches(spark, values_root, _VALUE_SCHEMA)
         values = values.where((F.col("batch") <= F.lit(batch_id)) & F.col("year").isin(touched))
         summary = stats.five_number_summary(values)
         write_batch(summary, summary_root, batch_id)
