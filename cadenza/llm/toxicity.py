@@ -93,21 +93,24 @@ class SubwordModel:
             if len(labels):
                 self.bias[int(labels[0])] = 3.0
             return self
-        keys, times, length, text = [], [], [], []
-        for k in range(0, len(texts), 200):
-            found, own = subwords(texts[k:k + 200])
+        buckets, passages, shares, text, passages_so_far = [], [], [], [], 0
+        seen_in, low = np.zeros(1 << BUCKET_BITS, np.int32), (1 << BUCKET_BITS) - 1
+        for k in range(0, len(texts), 100):
+            found, own = subwords(texts[k:k + 100])
             bucket, of = (np.concatenate(x) for x in zip(*found))
-            length.append(np.bincount(of, minlength=len(own)))
-            key, n = np.unique(of.astype(np.int64) << BUCKET_BITS | bucket, return_counts=True)
-            keys.append(key + (sum(map(len, text)) << BUCKET_BITS))
-            times.append(n.astype(np.int32))
+            length = np.bincount(of, minlength=len(own))
+            key, times = np.unique(of.astype(np.int64) << BUCKET_BITS | bucket, return_counts=True)
+            bucket, of = key & low, key >> BUCKET_BITS
+            seen_in += np.bincount(np.unique(own[of] << BUCKET_BITS | bucket) & low, minlength=1 << BUCKET_BITS).astype(np.int32)
+            buckets.append(bucket.astype(np.int32))
+            passages.append((of + passages_so_far).astype(np.int32))
+            shares.append((times / length[of]).astype(np.float32))
             text.append(own + k)
-        key, times, length, text = map(np.concatenate, (keys, times, length, text))
-        length = np.maximum(length, 1)
-        bucket, of = (key & ((1 << BUCKET_BITS) - 1)).astype(np.int32), key >> BUCKET_BITS
-        seen_in = np.bincount(np.unique(text[of].astype(np.int64) << BUCKET_BITS | bucket) & ((1 << BUCKET_BITS) - 1), minlength=1 << BUCKET_BITS)
-        usual = seen_in[bucket] >= MIN_TEXTS
-        bucket, of, share = bucket[usual], of[usual], (times[usual] / length[of[usual]]).astype(np.float32)
+            passages_so_far += len(own)
+        text = np.concatenate(text)
+        usual = [seen_in[x] >= MIN_TEXTS for x in buckets]
+        bucket, of, share = (np.concatenate([x[u] for x, u in zip(own, usual)]) for own in (buckets, passages, shares))
+        del buckets, passages, shares, usual
         edges = np.searchsorted(of, np.arange(len(text) + 1))
         prior = np.bincount(labels, minlength=2) / len(labels)
         seen, seen_out = np.full(1 << BUCKET_BITS, CAUTION, np.float32), CAUTION
