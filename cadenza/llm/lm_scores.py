@@ -1,122 +1,152 @@
 """Score texts by cross-entropy difference between two n-gram language models.
 
-The target model is counted over texts known to be good, the background model over all texts.  Both
-are models of the same order over one vocabulary of 48 character classes, smoothed alike, so their
-losses can be subtracted token by token.  A text's score is its mean loss under the target model
-minus that under the background model: the lower, the more it reads like the target.
-
-The vocabulary bounds a model to 48^4 cells whatever the input, so it can be broadcast; the counts
-behind it come from every text.
+The target model is counted over texts known to be good, the background model over all texts.  Both are
+bigram models over one vocabulary of hashed word classes with matched additive smoothing, so their losses
+can be subtracted word by word.  A text's score is its mean loss under the target model minus that under the
+background model: the lower, the more it reads like the target.  A text's own words are taken out of the
+counts first, so no text is judged by a model that has seen it.
+
+The models are as large as the corpus makes them and are never in one place.  Each chunk of texts sends its
+distinct n-grams with their counts, dealt by ranges of hashes; the sums return to the chunks in the same order.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.textio import read_table, text_chunks
-
-ORDER, CLASSES = 4, 48
-#: Tokens' worth of trust that a context puts in its shorter context.
-BACKOFF = 4.0
-
-
-def _classes() -> np.ndarray:
-    """Class of each byte: white space 0, line end 1, letters 2-27, digits 28, marks 29-32, other bytes 33-47."""
-    table = np.full(256, 32, np.uint32)
-    table[[9, 11, 12, 13, 32]] = 0
-    table[10] = 1
-    table[65:91] = table[97:123] = np.arange(2, 28)
-    table[48:58] = 28
-    table[[33, 46, 63]] = 29
-    table[[44, 58, 59]] = 30
-    table[[34, 39, 40, 41, 45]] = 31
-    table[128:] = 33 + np.arange(128) % 15
-    return table
-
-
-CLASS = _classes()
-_START = b"\n" * (ORDER - 1)
-
-
-def ngram_codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte of the texts, as a number, and the bytes of each text."""
-    raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
-    sizes = np.fromiter(map(len, raw), np.int64, len(raw))
-    c = CLASS[np.frombuffer(_START + _START.join(raw), np.uint8)]
-    codes = c[ORDER - 1:].copy()
-    for k in range(1, ORDER):
-        codes += c[ORDER - 1 - k:len(c) - k] * np.uint32(CLASSES ** k)
-    ends = np.cumsum(sizes + ORDER - 1)[:-1]
-    own = np.ones(len(codes), bool)
-    for k in range(ORDER - 1):
-        own[ends - 1 - k] = False
-    return codes[own], sizes
-
-
-def count_ngrams(texts: DataFrame) -> DataFrame:
-    """``gram`` and ``n``: how often each n-gram occurs in the column ``text``; summed in each task before the shuffle."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, n = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-        for chunk in text_chunks(batches):
-            new, counts = np.unique(ngram_codes(chunk.column("text").to_pylist())[0], return_counts=True)
-            grams, place = np.unique(np.concatenate([grams, new]), return_inverse=True)
-            n = np.bincount(place, np.concatenate([n, counts]), len(grams)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int32)), pa.array(n)], ["gram", "n"])
-
-    return texts.select("text").mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def log_probabilities(grams: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Log probability of the last class of every n-gram after the others, each order backed by the one below."""
-    counts = np.zeros(CLASSES ** ORDER)
-    counts[grams] = n
-    p = np.full(CLASSES, 1 / CLASSES)
-    for order in range(1, ORDER + 1):
-        c = counts.reshape(-1, CLASSES ** order).sum(0).reshape(-1, CLASSES)
-        shorter = np.tile(p.reshape(-1, CLASSES), (len(c) * CLASSES // p.size, 1))
-        p = (c + BACKOFF * shorter) / (c.sum(1, keepdims=True) + BACKOFF)
-    return np.log(p).ravel()
-
-
-def loss_difference(target: DataFrame, background: DataFrame) -> np.ndarray:
-    """For each n-gram, its loss under the target model minus that under the background model."""
-    both = [x.toPandas() for x in (count_ngrams(target), count_ngrams(background))]
-    wanted, usual = (log_probabilities(x["gram"].to_numpy(), x["n"].to_numpy()) for x in both)
-    return (usual - wanted).astype(np.float32)
-
-
-def score_texts(docs: DataFrame, target: DataFrame, background: DataFrame) -> DataFrame:
-    """All rows of ``docs`` with ``lm_score``, the mean loss difference a token, and ``lm_tokens``.
-
-    Null and empty texts have no tokens and score 0.  Repeated rows score alike.  With an empty target
-    or background, that model is uniform.  Existing columns of the two names give way.
+from cadenza.llm.textio import mix, read_table, text_chunks, word_prints
+
+#: The vocabulary has two to this number of word classes.
+CLASS_BITS = 20
+#: What smoothing adds to the background's count of every possible bigram.
+ADDED = 0.5
+#: Bytes of text whose n-grams one range of hashes holds, about.
+RANGE_BYTES = 16_000_000
+
+_ROWS = "range long, block long, grams binary, counts binary, wanted binary"
+
+
+def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Code and text of the bigram that ends at each word, then of the context of each word.
+
+    A bigram's code is odd and holds the classes of both words; a context's is even.  The first word of a text
+    follows a class 0 that stands for the beginning.
     """
-    table = docs.sparkSession.sparkContext.broadcast(loss_difference(target, background))
+    words, text = word_prints(texts)
+    word = words >> np.uint64(64 - CLASS_BITS)
+    before = np.concatenate([word[:0], [np.uint64(0)], word[:-1]])[:len(word)]
+    before[np.diff(text, prepend=-1) != 0] = 0
+    context = before << np.uint64(CLASS_BITS + 1)
+    return np.concatenate([context | word << np.uint64(1) | np.uint64(1), context]), np.concatenate([text, text])
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Unsigned 64-bit numbers as all their first bytes, all their second bytes and so on: small ones compress well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    @F.pandas_udf("lm_score double, lm_tokens long")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            column = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], ["text"])
-            parts = []
-            for chunk in text_chunks(iter([column])):
-                codes, sizes = ngram_codes(chunk.column("text").to_pylist())
-                sums = np.concatenate([[0.0], np.cumsum(table.value[codes], dtype=np.float64)])
-                ends = np.cumsum(sizes)
-                parts.append(pd.DataFrame({"lm_score": (sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1), "lm_tokens": sizes}))
-            yield pd.concat(parts) if parts else pd.DataFrame({"lm_score": [], "lm_tokens": []})
 
-    kept = [c for c in docs.columns if c.lower() not in {"lm_score", "lm_tokens"}]
-    return docs.select(*kept, score("text").alias("lm")).select(*kept, "lm.lm_score", "lm.lm_tokens")
+def _unpack(raw: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def _table(rows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                      ["range", "block", "grams", "counts", "wanted"])
+
+
+def count_ngrams(texts: DataFrame, ranges: int) -> DataFrame:
+    """For each chunk of ``texts``, how often its n-grams occur in all texts and in those of the target.
+
+    ``texts`` has ``doc_id``, ``text`` and ``target``.  Of a chunk (``block``), the row with a negative ``range``
+    says which texts hold which n-gram; the others have the counts, in order of ``range`` and hash.
+    """
+    shift = np.uint64(64 - max(1, math.ceil(math.log2(max(ranges, 2)))))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId() << 32
+        for k, chunk in enumerate(text_chunks(batches)):
+            codes, text = ngrams(chunk.column("text").to_pylist())
+            target = chunk.column("target").to_numpy(zero_copy_only=False).astype(np.int64)
+            codes, place = np.unique(codes, return_inverse=True)
+            hashes = mix(codes)
+            order = np.argsort(hashes)
+            rank = np.empty(len(order), np.int64)
+            rank[order] = np.arange(len(order))
+            pairs, times = np.unique(rank[place] << 16 | text, return_counts=True)
+            gram, text = pairs >> 16, pairs & 0xFFFF
+            counts = np.bincount(gram, times, len(codes))
+            wanted = np.bincount(gram, times * target[text], len(codes))
+            own = {"doc_id": chunk.column("doc_id").to_pylist(), "target": target, "text": text.astype(np.uint16), "times": times.astype(np.uint32),
+                   "holders": np.bincount(gram, minlength=len(codes)).astype(np.uint16), "is_bigram": np.packbits((codes[order] & np.uint64(1)).astype(bool))}
+            sink = pa.BufferOutputStream()
+            packed = pa.RecordBatch.from_arrays([pa.array([x]) for x in own.values()], list(own))
+            with pa.ipc.new_stream(sink, packed.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
+                writer.write_batch(packed)
+            rows = [(-1 - (task + k), task + k, sink.getvalue().to_pybytes(), None, None)]
+            hashes = hashes[order]
+            part = (hashes >> shift).astype(np.int64)
+            cuts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+            for a, b in zip(cuts, [*cuts[1:], len(part)]):
+                rows.append((int(part[a]), task + k, _pack(np.diff(hashes[a:b], prepend=np.uint64(0))), _pack(counts[a:b]), _pack(wanted[a:b])))
+            yield _table(rows)
+
+    def add(rows: pa.Table) -> pa.Table:
+        if rows.column("range")[0].as_py() < 0:
+            return rows
+        hashes = [np.cumsum(_unpack(x), dtype=np.uint64) for x in rows.column("grams").to_pylist()]
+        _, place = np.unique(np.concatenate(hashes), return_inverse=True)
+        cuts = np.cumsum([len(x) for x in hashes])[:-1]
+        sums = [np.split(np.bincount(place, np.concatenate([_unpack(x) for x in rows.column(c).to_pylist()]))[place], cuts)
+                for c in ("counts", "wanted")]
+        return pa.Table.from_batches([_table([
+            (part, block, None, _pack(n), _pack(m))
+            for part, block, n, m in zip(rows.column("range").to_pylist(), rows.column("block").to_pylist(), *sums)])])
+
+    return texts.select("doc_id", "text", "target").mapInArrow(send, _ROWS).groupBy("range").applyInArrow(add, _ROWS)
+
+
+def score_texts(docs: DataFrame, is_target: Column) -> DataFrame:
+    """``doc_id``, ``lm_score`` (mean loss difference a word) and ``lm_tokens`` (words) of every row of ``docs``.
+
+    The target model learns from the rows where ``is_target`` holds (null: it doesn't), the background model from
+    all.  Null and empty texts have no words and score 0.  Repeated rows each keep their row.  Without a target,
+    its model is uniform.  Other columns are left out.  ``docs`` should come from a table, so that a repeated task
+    finds the same rows.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(is_target, F.lit(False)).alias("target"))
+    size = F.octet_length("text")
+    total, wanted = texts.agg(F.sum(size), F.sum(F.when(F.col("target"), size))).first()
+    share = max((wanted or 0) / max(total or 0, 1), 1e-9)
+    ranges = max((total or 0) // RANGE_BYTES, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def score(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("range")
+        own = {k: v[0].values.to_numpy(zero_copy_only=False) for k, v in zip(*(lambda t: (t.column_names, t.columns))(
+            pa.ipc.open_stream(rows.column("grams")[0].as_py()).read_all()))}
+        text, times, holders = own["text"], own["times"].astype(float), own["holders"]
+        counts, wanted = (np.repeat(np.concatenate([np.zeros(0), *map(_unpack, rows.column(c).to_pylist()[1:])]), holders) for c in ("counts", "wanted"))
+        is_bigram = np.repeat(np.unpackbits(own["is_bigram"], count=len(holders)).astype(bool), holders)
+        # Both models add in proportion to their size; a context has as many possible bigrams as there are classes.
+        added = np.where(is_bigram, ADDED, ADDED * 2 ** CLASS_BITS)
+        gain = np.log(wanted - times * own["target"][text] + share * added) - np.log(counts - times + added)
+        n = len(own["doc_id"])
+        words = np.bincount(text, times * is_bigram, n)
+        loss = np.bincount(text, times * np.where(is_bigram, -gain, gain), n) / np.maximum(words, 1)
+        return pa.table({"doc_id": pa.array(own["doc_id"], pa.int64(), from_pandas=True), "lm_score": loss, "lm_tokens": words.astype(np.int64)})
+
+    return count_ngrams(texts, ranges).groupBy("block").applyInArrow(score, "doc_id long, lm_score double, lm_tokens long")
 
 
 def document_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document scored by how much more it reads like documents judged good than like all documents."""
+    good = read_table(spark, folder, "labels").where("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    return score_texts(docs, docs.join(good, "doc_id", "left_semi"), docs).drop("text")
+    return score_texts(docs.join(good, docs["doc_id"] == good["good_id"], "left"), F.col("good_id").isNotNull())

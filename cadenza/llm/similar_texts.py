@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.components import components, stored
-from cadenza.llm.textio import mix, piece_hashes, read_table, spread, text_chunks
+from cadenza.llm.textio import mix, read_table, spread, text_chunks, word_prints
 
 #: Bytes of text whose shingles one group of the count holds, about.
 RANGE_BYTES = 16_000_000
@@ -38,9 +38,6 @@ BLOCK = 500
 
 _BITS, _SHARED = 48, 0xFFFF
 _LOW = np.uint64((1 << _BITS) - 1)
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[65:91] += 32
-_WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
 def shingles(texts: list[str | None], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,14 +46,8 @@ def shingles(texts: list[str | None], n: int) -> tuple[np.ndarray, np.ndarray]:
     Words are parted by ASCII white space, A-Z count as a-z.  A text of fewer than ``n`` words has its whole
     sequence as its only shingle; one without words has none.
     """
-    raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
-    sizes = np.fromiter(map(len, raw), np.int64, len(raw)) + 1
-    codes = _FOLD[np.frombuffer(b" ".join([*raw, b""]), np.uint8)]
-    solid = ~_WHITE[codes]
-    begins = np.flatnonzero(solid & ~np.concatenate([[False], solid[:-1]]))
-    words = piece_hashes(codes[solid], np.cumsum(solid)[begins] - 1)
-    text = np.searchsorted(np.cumsum(sizes), begins, side="right")
-    factors, count = spread(n, 7), np.bincount(text, minlength=len(raw))
+    words, text = word_prints(texts)
+    factors, count = spread(n, 7), np.bincount(text, minlength=len(texts))
     whole = max(len(words) - n + 1, 0)
     hashes = sum((words[k:whole + k] * factors[k] for k in range(n)), np.zeros(whole, np.uint64))
     inside = text[:whole] == text[n - 1:whole + n - 1]

@@ -14,6 +14,10 @@ CHUNK_BYTES = 4_000_000
 #: Texts in a chunk at most, so that a place in it fits into 16 bits.
 CHUNK_ROWS = 60_000
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -59,3 +63,13 @@ def piece_hashes(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         place = np.arange(len(own)) - np.repeat(first, lengths)
         found.append(mix(np.add.reduceat((own + np.uint64(1)) * spread(int(lengths.max()))[place], first)))
     return np.concatenate(found)
+
+
+def word_prints(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprint and text of every word; words are parted by ASCII white space, A-Z count as a-z."""
+    raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+    sizes = np.fromiter(map(len, raw), np.int64, len(raw)) + 1
+    codes = _LOWER[np.frombuffer(b" ".join([*raw, b""]), np.uint8)]
+    solid = ~_WHITE[codes]
+    begins = np.flatnonzero(solid & ~np.concatenate([[False], solid[:-1]]))
+    return piece_hashes(codes[solid], np.cumsum(solid)[begins] - 1), np.searchsorted(np.cumsum(sizes), begins, side="right")
