@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.textio import mix, read_table, text_chunks, word_prints
+from cadenza.llm.textio import read_table, text_chunks, word_prints
 
 #: The vocabulary has two to this number of word classes.
 CLASS_BITS = 20
@@ -47,6 +47,15 @@ def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([context | word << np.uint64(1) | np.uint64(1), context]), np.concatenate([text, text])
 
 
+def scattered(codes: np.ndarray) -> np.ndarray:
+    """The codes spread evenly over all numbers of as many bits; different codes stay different."""
+    bits = 2 * CLASS_BITS + 1
+    for factor in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F):
+        codes = codes * np.uint64(factor) & np.uint64((1 << bits) - 1)
+        codes = codes ^ codes >> np.uint64(bits // 2)
+    return codes
+
+
 def _pack(values: np.ndarray) -> bytes:
     """Unsigned 64-bit numbers as all their first bytes, all their second bytes and so on: small ones compress well."""
     return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -68,7 +77,7 @@ def count_ngrams(texts: DataFrame, ranges: int) -> DataFrame:
     ``texts`` has ``doc_id``, ``text`` and ``target``.  Of a chunk (``block``), the row with a negative ``range``
     says which texts hold which n-gram; the others have the counts, in order of ``range`` and hash.
     """
-    shift = np.uint64(64 - max(1, math.ceil(math.log2(max(ranges, 2)))))
+    shift = np.uint64(2 * CLASS_BITS + 1 - math.ceil(math.log2(max(ranges, 2))))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
@@ -76,7 +85,7 @@ def count_ngrams(texts: DataFrame, ranges: int) -> DataFrame:
             codes, text = ngrams(chunk.column("text").to_pylist())
             target = chunk.column("target").to_numpy(zero_copy_only=False).astype(np.int64)
             codes, place = np.unique(codes, return_inverse=True)
-            hashes = mix(codes)
+            hashes = scattered(codes)
             order = np.argsort(hashes)
             rank = np.empty(len(order), np.int64)
             rank[order] = np.arange(len(order))
@@ -88,7 +97,7 @@ def count_ngrams(texts: DataFrame, ranges: int) -> DataFrame:
                    "holders": np.bincount(gram, minlength=len(codes)).astype(np.uint16), "is_bigram": np.packbits((codes[order] & np.uint64(1)).astype(bool))}
             sink = pa.BufferOutputStream()
             packed = pa.RecordBatch.from_arrays([pa.array([x]) for x in own.values()], list(own))
-            with pa.ipc.new_stream(sink, packed.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
+            with pa.ipc.new_stream(sink, packed.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
                 writer.write_batch(packed)
             rows = [(-1 - (task + k), task + k, sink.getvalue().to_pybytes(), None, None)]
             hashes = hashes[order]
@@ -113,17 +122,23 @@ def count_ngrams(texts: DataFrame, ranges: int) -> DataFrame:
     return texts.select("doc_id", "text", "target").mapInArrow(send, _ROWS).groupBy("range").applyInArrow(add, _ROWS)
 
 
-def score_texts(docs: DataFrame, is_target: Column) -> DataFrame:
+def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``doc_id``, ``lm_score`` (mean loss difference a word) and ``lm_tokens`` (words) of every row of ``docs``.
 
-    The target model learns from the rows where ``is_target`` holds (null: it doesn't), the background model from
-    all.  Null and empty texts have no words and score 0.  Repeated rows each keep their row.  Without a target,
-    its model is uniform.  Other columns are left out.  ``docs`` should come from a table, so that a repeated task
-    finds the same rows.
+    The target model learns from the rows whose ``doc_id`` is in ``target``, the background model from all.  Null
+    and empty texts have no words and score 0.  Repeated rows each keep their row.  Without a target, its model is
+    uniform.  Other columns are left out.  ``docs`` should come from a table, so that a repeated task finds the
+    same rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(is_target, F.lit(False)).alias("target"))
-    size = F.octet_length("text")
-    total, wanted = texts.agg(F.sum(size), F.sum(F.when(F.col("target"), size))).first()
+    wanted_ids = target.select(F.col("doc_id").alias("wanted_id")).distinct()
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return rows.join(wanted_ids, rows["doc_id"] == F.col("wanted_id"), "left").withColumn("target", F.col("wanted_id").isNotNull())
+
+    # Only ids and sizes are joined for the totals.
+    sizes = docs.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("size"))
+    total, wanted = marked(sizes).agg(F.sum("size"), F.sum(F.when(F.col("target"), F.col("size")))).first()
+    texts = marked(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     share = max((wanted or 0) / max(total or 0, 1), 1e-9)
     ranges = max((total or 0) // RANGE_BYTES, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
@@ -147,6 +162,5 @@ def score_texts(docs: DataFrame, is_target: Column) -> DataFrame:
 
 def document_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document scored by how much more it reads like documents judged good than like all documents."""
-    good = read_table(spark, folder, "labels").where("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return score_texts(docs.join(good, docs["doc_id"] == good["good_id"], "left"), F.col("good_id").isNotNull())
+    good = read_table(spark, folder, "labels").where("quality = 1")
+    return score_texts(read_table(spark, folder, "documents"), good)
