@@ -79,8 +79,9 @@ def incremental_ingest(files: DataFrame, ledger: DataFrame, catalogue_dir: str,
     Crash safety: the run id is one more than the highest id in the ledger
     (the given ledger plus the runs this job appended).  Catalogue rows go to
     ``<catalogue_dir>/run_id=<id>``, overwriting that partition, and only then
-    are the run's ledger rows written to ``<ledger_dir>/run_id=<id>``, which
-    commits the run.  A run stopped before its ledger commit is repeated with
+    are the run's ledger rows written to ``<ledger_dir>/run_id=<id>``.  One small
+    record in ``<ledger_dir>/_commits`` then commits the run; ledger rows without
+    it don't count.  A run stopped before its commit is repeated with
     the same id and the same pending files, replacing its partial catalogue
     rows: no file is written twice and none is lost.  Readers use
     :func:`committed_catalogue`, which ignores uncommitted run partitions.
@@ -102,6 +103,8 @@ def incremental_ingest(files: DataFrame, ledger: DataFrame, catalogue_dir: str,
             f"{catalogue_dir.rstrip('/')}/run_id={run_id}")
         ledger_rows(decoded, run_id, when).drop("run_id").write.mode("overwrite").parquet(
             f"{ledger_dir.rstrip('/')}/run_id={run_id}")
+        spark.createDataFrame([(run_id,)], "run_id long").write.mode("append").parquet(
+            f"{ledger_dir.rstrip('/')}/_commits")
     finally:
         decoded.unpersist()
         pending.unpersist()
@@ -109,8 +112,10 @@ def incremental_ingest(files: DataFrame, ledger: DataFrame, catalogue_dir: str,
 
 
 def _appended_ledger(spark, ledger_dir: str) -> DataFrame:
+    """Ledger rows of the runs that have a commit record."""
     try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir)
+        commits = spark.read.schema("run_id long").parquet(f"{ledger_dir.rstrip('/')}/_commits").distinct()
+        return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir).join(commits, "run_id", "left_semi")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], LEDGER_SCHEMA)

@@ -25,6 +25,7 @@ before they are broadcast.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,7 +35,6 @@ from cadenza.session import fresh_dir
 
 BUCKETS = 1024
 MAX_WINDOW = 200_000
-MAX_PASSES = 12
 BROADCAST_ROWS = 200_000
 
 
@@ -56,10 +56,15 @@ def _within(v: Column) -> Column:
 
 
 def _bucket(v: Column, buckets: int) -> Column:
-    # Halving first keeps hi - lo finite for values near the double range limits.
-    span = F.col("_hi") * 0.5 - F.col("_lo") * 0.5
-    frac = (v * 0.5 - F.col("_lo") * 0.5) / span
-    return F.least(F.lit(buckets - 1), F.floor(frac * buckets)).cast("int")
+    """Bucket of a value in its interval; infinities have buckets of their own at both ends."""
+    def half(x: Column) -> Column:
+        # Halving first keeps hi - lo finite for values near the double range limits.
+        return F.greatest(F.least(x, F.lit(sys.float_info.max)), F.lit(-sys.float_info.max)) * 0.5
+
+    low, span = half(F.col("_lo")), half(F.col("_hi")) - half(F.col("_lo"))
+    share = F.when(span > 0, (half(v) - low) / span).otherwise(F.when(v > F.col("_lo"), 1.0).otherwise(0.0))
+    return (F.when(v == float("inf"), buckets).when(v == float("-inf"), -1)
+            .otherwise(F.least(F.lit(buckets - 1), F.floor(share * buckets))).cast("int"))
 
 
 def group_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -96,10 +101,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence
                        F.lit(0).cast("long").alias("_below"), F.col("_n").alias("_cnt")))
 
     if largest > max_window:
-        for _ in range(MAX_PASSES):
-            active = (F.col("_cnt") > max_window) & (F.col("_lo") < F.col("_hi"))
-            if targets.where(active).limit(1).count() == 0:
-                break
+        active = (F.col("_cnt") > max_window) & (F.col("_lo") < F.col("_hi"))
+        while targets.where(active).limit(1).count():
             targets = _materialize(_refine(values, targets, keys, active, buckets,
                                           groups * n_ranks))
 
@@ -140,12 +143,14 @@ def _refine(values: DataFrame, targets: DataFrame, keys: list[str], active: Colu
 
 
 def _select(values: DataFrame, targets: DataFrame, keys: list[str], target_rows: int) -> DataFrame:
-    """``(keys, _rank, _value)``: the value at each target rank, ranking only inside its interval."""
+    """``(keys, _rank, _value)``: the value at each target rank, ranking only inside intervals of several values."""
     interval = keys + ["_lo", "_hi", "_below"]
+    known = targets.where(F.col("_lo") == F.col("_hi")).select(*keys, "_rank", F.col("_lo").alias("_value"))
+    targets = targets.where(F.col("_lo") < F.col("_hi"))
     intervals = targets.select(*interval).distinct()
     inside = values.join(_bounded_broadcast(intervals, target_rows), keys).where(_within(F.col("_v")))
     w = Window.partitionBy(*interval).orderBy("_v")
     ranked = inside.select(*interval, "_v",
                            (F.col("_below") + F.row_number().over(w) - 1).alias("_rank"))
     return (ranked.join(targets.select(*interval, "_rank"), interval + ["_rank"])
-            .select(*keys, "_rank", F.col("_v").alias("_value")))
+            .select(*keys, "_rank", F.col("_v").alias("_value")).unionByName(known))

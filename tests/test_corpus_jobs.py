@@ -131,6 +131,9 @@ def test_incremental_ingest_resumes_without_duplicates(spark, folder, tmp_path):
     # A run that stopped after writing catalogue rows but before its ledger commit.
     run = ingest.next_run_id(ledger)
     files.limit(3).select(F.col("path").alias("source_path")).write.parquet(f"{cat}/run_id={run}")
+    # Another one that stopped halfway through its ledger rows.
+    done = files.where(F.col("path").isin(sorted(expected)[:3])).select("path", "modification_time", "length")
+    done.withColumn("outcome", F.lit("ingested")).write.parquet(f"{led}/run_id={run}")
     first = ingest.incremental_ingest(files, ledger, cat, led)
     assert first == run
     second = ingest.incremental_ingest(files, ledger, cat, led)

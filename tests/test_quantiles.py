@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from cadenza.operators import quantiles
 from cadenza.operators.quantiles import exact_quantiles
 from cadenza.operators.stats import five_number_summary
 
@@ -60,3 +61,24 @@ def test_five_numbers_nan_and_empty(spark):
     skip = {r["year"]: r for r in five_number_summary(df, skip_nan=True, with_count=True).collect()}
     assert skip[1]["n"] == 3 and skip[1]["p25"] == 1.5 and skip[1]["p50"] == 2.0
     assert skip[2]["n"] == 0 and skip[2]["p50"] is None
+
+
+def test_hot_values_and_infinities_are_never_ranked_in_bulk(spark, monkeypatch):
+    inf = float("inf")
+    rows = [("hot", 7.0)] * 800 + [("hot", float(k)) for k in range(200)]
+    rows += [("ends", inf)] * 300 + [("ends", -inf)] * 300 + [("ends", k / 7) for k in range(401)]
+    rows += [("one", inf)] + [("one", k / 3) for k in range(500)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    largest = []
+
+    def spy(values, targets, keys, target_rows, select=quantiles._select):
+        open_ones = targets.where("_lo < _hi").agg({"_cnt": "max"}).first()[0]
+        largest.append(open_ones or 0)
+        return select(values, targets, keys, target_rows)
+
+    monkeypatch.setattr(quantiles, "_select", spy)
+    got = {r["k"]: r["_q"] for r in exact_quantiles(df, ["k"], "v", QS, buckets=8, max_window=20).collect()}
+    assert largest and max(largest) <= 20
+    assert got["hot"] == [7.0, 7.0, 7.0]
+    assert got["ends"] == [-inf, 200 / 7, inf]
+    assert got["one"] == pytest.approx([125 / 3, 250 / 3, 125.0])
