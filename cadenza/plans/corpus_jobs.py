@@ -20,6 +20,7 @@ changed files), ``stream`` (repeatable, checkpointed) or one of the analyses
 from __future__ import annotations
 
 import json
+import os
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,9 +75,17 @@ def undecodable_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Undecodable files and their bytes per reason and top-level folder of the corpus."""
-    bad = decode.quarantine_rows(decode.decode_qualifying(tables.track_files(spark, folder)))
-    top = F.regexp_extract(F.col("path"), r"^([^/]*)/", 1)
+    """Undecodable files and their bytes per reason and top-level folder of the corpus.
+
+    The corpus root is the deepest folder that holds every listed file; files right in it count for ``.``.
+    """
+    files = tables.track_files(spark, folder)
+    # What the first and the last path share, all paths between them share too.
+    ends = files.where("path is not null").agg(F.min("path"), F.max("path")).first()
+    root = os.path.commonprefix([path or "" for path in ends]).rpartition("/")[:2]
+    bad = decode.quarantine_rows(decode.decode_qualifying(files))
+    below = F.substring(F.col("path"), len("".join(root)) + 1, 2**31 - 1)
+    top = F.regexp_extract(below, r"^([^/]*)/", 1)
     return (bad.groupBy(F.when(top == "", F.lit(".")).otherwise(top).alias("folder"), "reason")
             .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")))
 
@@ -107,10 +116,10 @@ def field_layout_check(spark: SparkSession, folder: str) -> DataFrame:
 # The six analyses from the raw corpus -----------------------------------
 
 def track_details_job(files: DataFrame, output: str) -> DataFrame:
-    """Ingest the corpus (catalogue plus quarantine) and return the track detail records."""
+    """Write the track detail records to ``<output>/track_details``, next to the catalogue and quarantine."""
     catalogue_path, _ = ingest_job(files, output)
-    spark = files.sparkSession
-    return spark.read.parquet(catalogue_path).select(*TRACK_DETAIL_COLUMNS, "source_path")
+    records = files.sparkSession.read.parquet(catalogue_path).select(*TRACK_DETAIL_COLUMNS, "source_path")
+    return writers.stored(records, f"{output}/track_details")
 
 
 def artist_features_job(files: DataFrame, output: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import ingest
 from cadenza.plans import corpus_jobs as jobs
+from cadenza.schema import TRACK_DETAIL_COLUMNS
 from cadenza.sources import tables
 from tests import brute_force as bf
 
@@ -264,6 +265,7 @@ def test_track_details_job(spark, folder, tmp_path):
                   "loudness", "tempo", "energy", "danceability", "artist_hotttnesss",
                   "artist_familiarity", "artist_location"):
             assert bf.same_value(r[c], row[c])
+    assert spark.read.parquet(str(tmp_path / "track_details")).columns == [*TRACK_DETAIL_COLUMNS, "source_path"]
     quarantine = spark.read.parquet(str(tmp_path / "quarantine")).count()
     assert quarantine == sum(1 for *_, reason in bf.decoded_files(folder) if reason)
 
@@ -281,6 +283,16 @@ def test_quarantine_reason_counts(spark, folder):
     assert got == {k: (v, size[k]) for k, v in want.items()}
 
 
+def test_quarantine_folders_are_those_below_the_corpus_root(spark, folder, tmp_path):
+    files = tables.track_files(spark, folder).where("path like 'data/%'")
+    files.withColumn("path", F.concat(F.lit("file:/corpus/"), "path")).write.parquet(str(tmp_path / "track_files.parquet"))
+    want = Counter(p.split("/")[1] for p, *_, reason in bf.decoded_files(folder) if reason and p.startswith("data/"))
+    got = Counter()
+    for r in jobs.quarantine_reason_counts(spark, str(tmp_path)).collect():
+        got[r["folder"]] += r["files"]
+    assert got == want
+
+
 def test_uncatalogued_tracks(spark, folder):
     catalogued = {s["track_id"] for s in pq.read_table(f"{folder}/songs.parquet").to_pylist()}
     corpus = defaultdict(list)
