@@ -36,15 +36,14 @@ _AT = rf"(?:{_OPEN}(?:at|@){_CLOSE}|\sat\s(?=[A-Za-z0-9-]{{1,63}}{_DOT}))"
 _REWRITES = re.compile(
     rf"(?P<digits>\b{_DIGIT}(?:[\s,-]{{1,3}}{_DIGIT})*\b)|(?P<plus>\bplus\s(?=[0-9]|{_DIGIT}\b))|(?P<at>{_AT})|(?P<dot>{_DOT})",
     re.IGNORECASE)
-_SIGNS = re.compile(rf"[(\[{{<]\s?(?:at|@|dot|\.)\s?[)\]}}>]|\sdot\s|{_DIGIT}[\s,-]{{1,3}}{_DIGIT}\b", re.IGNORECASE)
 
 #: Cyrillic and Greek letters, each followed by the Latin letter that it looks like.
 _LOOKALIKES = dict("аa еe оo рp сc хx уy іi јj ѕs ԁd һh ӏl кk мm тt вb нh АA ВB ЕE КK МM НH ОO РP СC ТT ХX ІI ЅS ЈJ "
                    "οo ρp νv αa ιi ΑA ΒB ΕE ΖZ ΗH ΙI ΚK ΜM ΝN ΟO ΡP ΤT ΥY ΧX".split())
+_LOOKALIKES |= dict("ıi İI ſs".split())  # forms of i and s that patterns without regard to case match too
 _LOOKALIKES |= {chr(0xFF01 + k): chr(0x21 + k) for k in range(94)}  # full-width forms
 _LOOKALIKES |= {chr(zero + k): str(k) for zero in (0x660, 0x6F0, 0x966) for k in range(10)}  # other digits
 _FOLD = str.maketrans(_LOOKALIKES)
-_FOLDED = re.compile("[" + "".join(map(re.escape, _LOOKALIKES)) + "]")
 
 
 def luhn(digits: str) -> bool:
@@ -98,9 +97,9 @@ def rewrite(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that only the rewritten text shows, as spans of the original, clear of the plain ones."""
-    if not (_SIGNS.search(text) or not text.isascii() and _FOLDED.search(text)):
-        return []
     clear, pieces = rewrite(text)
+    if clear == text:
+        return []
     begins, found = [p[0] for p in pieces], []
 
     def source(at: int, end: bool) -> int:

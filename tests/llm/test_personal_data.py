@@ -42,6 +42,11 @@ def test_disguised_identifiers():
         ("host ten is 10 dot 0 dot 0 dot 17 here", "ip", "10 dot 0 dot 0 dot 17"),
         ("call plus one five five five zero one zero zero one nine nine or not", "phone", "plus one five five five zero one zero zero one nine nine"),
         ("card ４１１１ 1111 1111 1111!", "card", "４１１１ 1111 1111 1111"),
+        # One spelled piece, and nothing else in the text that hints at a disguise.
+        ("call plus 1 555 010 0199 now", "phone", "plus 1 555 010 0199"),
+        ("card 4111 1111 1111 111 one", "card", "4111 1111 1111 111 one"),
+        ("host 10.0.0.seven", "ip", "10.0.0.seven"),
+        ("host 10.0.0.fıve", "ip", "10.0.0.fıve"),  # with a dotless i
     ]:
         plain, added = find_spans(text)
         assert [(KINDS[k], text[a:b]) for a, k, b in added] == [(kind, shown)], text
