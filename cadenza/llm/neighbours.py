@@ -68,13 +68,17 @@ class Tree:
             work += [(child, rows[near == k]) for k, child in enumerate(self.children[node]) if (near == k).any()]
         return out
 
-    def best_bins(self, query: np.ndarray, visits: int) -> list[int]:
-        """The first ``visits`` leaves, always opening the node nearest to the query next."""
-        near, queue, found = self.centres @ query, [(0.0, 0)], []
-        while queue and len(found) < visits:
+    def best_bins(self, query: np.ndarray, visits: int, sizes: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The first ``visits`` leaves, always opening the node nearest to the query next.
+
+        With the ``sizes`` of the leaves, it goes on until those found hold at least ``least`` vectors.
+        """
+        near, queue, found, held = self.centres @ query, [(0.0, 0)], [], 0
+        while queue and (len(found) < visits or held < least):
             _, node = heapq.heappop(queue)
             if node in self.leaf_of:
                 found.append(self.leaf_of[node])
+                held += (sizes or {}).get(found[-1], 0)
             for child in self.children[node]:
                 heapq.heappush(queue, (-near[child], child))
         return found
@@ -160,7 +164,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, recall: f
         return pd.Series(shared.value.leaves(_matrix(batch))) if len(batch) else pd.Series([], dtype="int32")
 
     placed = rows.withColumn("leaf", leaf_of("vector"))
-    blocks = {r["leaf"]: -(-r["count"] // BLOCK) for r in placed.groupBy("leaf").count().collect()}
+    held = {r["leaf"]: r["count"] for r in placed.groupBy("leaf").count().collect()}
+    blocks = {leaf: -(-count // BLOCK) for leaf, count in held.items()}
     sizes = spark.createDataFrame(list(blocks.items()), "leaf int, blocks long")
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
@@ -171,7 +176,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, recall: f
         for batch in batches:
             own, to = _matrix(batch["vector"]), {}
             for i, query in enumerate(own):
-                for leaf in shared.value.best_bins(query, visits):
+                for leaf in shared.value.best_bins(query, visits, held, k + 1):  # the query is among them
                     to.setdefault(leaf, []).append(i)
             ids = batch["vec_id"].to_numpy("<i8")
             for leaf, some in to.items():

@@ -35,3 +35,10 @@ def test_few_and_no_rows(spark):
     some = spark.createDataFrame([(0, [1.0, 0.0], ""), (1, [0.5, 0.0], ""), (2, [0.5, 0.0], "")], SCHEMA)
     assert [(r.rank, r.vec_id, r.score) for r in nearest_neighbours(some, "vec_id = 0", 5).orderBy("rank").collect()] == [(1, 1, 0.5), (2, 2, 0.5)]
     assert nearest_neighbours(some.limit(0), "vec_id = 0", 5).count() == 0
+
+
+def test_small_leaves_still_give_all_rows(spark):
+    groups = np.repeat(np.eye(40), 12, axis=0)  # a leaf may hold one group, fewer rows than asked for
+    rows = spark.createDataFrame([(i, v.tolist(), "") for i, v in enumerate(groups)], SCHEMA)
+    found = nearest_neighbours(rows, "vec_id % 4 = 0", 20, recall=0.5).groupBy("query_id").count().collect()
+    assert len(found) == 120 and {r["count"] for r in found} == {20}
