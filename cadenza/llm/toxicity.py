@@ -26,7 +26,7 @@ PASSAGE = 25
 #: Texts that an n-gram must occur in to be learnt, and the damping of first steps.
 MIN_TEXTS, CAUTION = 3, 1e-6
 #: Bytes of labelled text that training reads at most; texts are taken in the order of a hash.
-TRAIN_BYTES = 6_000_000
+TRAIN_BYTES = 12_000_000
 
 
 def _fold() -> np.ndarray:
@@ -109,14 +109,21 @@ class SubwordModel:
             passages_so_far += len(own)
         text = np.concatenate(text)
         usual = [seen_in[x] >= MIN_TEXTS for x in buckets]
-        bucket, of, share = (np.concatenate([x[u] for x, u in zip(own, usual)]) for own in (buckets, passages, shares))
-        del buckets, passages, shares, usual
-        edges = np.searchsorted(of, np.arange(len(text) + 1))
+        kept = []
+        for own in (buckets, passages, shares):
+            kept.append(np.concatenate([x[u] for x, u in zip(own, usual)]))
+            own.clear()
+        bucket, of, share = kept
+        edges = np.searchsorted(of, np.arange(len(text) + 1, dtype=np.int32))
         prior = np.bincount(labels, minlength=2) / len(labels)
         seen, seen_out = np.full(1 << BUCKET_BITS, CAUTION, np.float32), CAUTION
         rng = np.random.default_rng(1)
         for k in range(rounds):
-            value = np.bincount(of, self.weights()[bucket] * share, len(text))
+            weights, value = self.weights(), np.zeros(len(text))
+            for a in range(0, len(text), 50_000):  # in slices, as the sums need wider numbers
+                b = min(a + 50_000, len(text))
+                own = slice(edges[a], edges[b])
+                value[a:b] = np.bincount(of[own] - a, weights[bucket[own]] * share[own], b - a)
             chosen = worst_passages(value if k >= rounds // 4 else rng.random(len(text)), text)
             for rows in np.array_split(rng.permutation(len(chosen)), max(1, len(chosen) // batch)):
                 low, high = edges[chosen[rows]], edges[chosen[rows] + 1]

@@ -1,8 +1,9 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from cadenza.llm.toxicity import score_toxicity, train
+from cadenza.llm.toxicity import SubwordModel, score_toxicity, train
 from tests.llm.cases import documents, odd_texts, prose
 
 INSULTS = "blockhead nitwit dimwit numbskull".split()  # made up to stand for toxic words
@@ -29,3 +30,16 @@ def test_without_labels_or_texts(spark):
     model = train(spark.createDataFrame([], "text string, label int"))
     assert [r.toxicity for r in score_toxicity(documents(spark, ["a b"]), model).collect()] == [0.5]
     assert score_toxicity(documents(spark, ["a"]).limit(0), model).count() == 0
+
+
+def texts_read(monkeypatch, labelled, *bound):
+    """The texts that training reads."""
+    read = []
+    monkeypatch.setattr(SubwordModel, "fit", lambda self, texts, labels: read.extend(texts))
+    train(labelled, *bound)
+    return read
+
+
+def test_training_reads_ten_megabytes_in_full(spark, monkeypatch):
+    labelled = spark.range(1000).select(F.repeat(F.format_string("%09d ", "id"), F.lit(1000)).alias("text"), (F.col("id") % 2).alias("label"))
+    assert len(texts_read(monkeypatch, labelled)) == 1000
