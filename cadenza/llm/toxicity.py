@@ -164,12 +164,14 @@ def text_scores(texts: list[str | None], weights: np.ndarray, bias: float) -> np
 def train(labelled: DataFrame, train_bytes: int = TRAIN_BYTES) -> SubwordModel:
     """Fit on ``text`` and ``label`` (0 or 1) of a bounded sample: whole texts in hash order up to ``train_bytes``.
 
-    The sample's share is set from the total size, so every labelled text is as likely to be in it.
+    The sample's share is set from the total size, so every labelled text is as likely to be in it.  Copies of a
+    text with the same label count once: they would all be drawn together, beyond the bound.
     """
-    rows = labelled.where("label in (0, 1) and text is not null")
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    rows = labelled.where("label in (0, 1) and text is not null").select("text", F.col("label").cast("int").alias("label"))
+    sizes = rows.groupBy(F.xxhash64("text"), "label").agg(F.max(F.octet_length("text")).alias("size"))
+    total = sizes.agg(F.sum("size")).first()[0] or 0
     share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(int(1_000_000 * min(1.0, train_bytes / max(total, 1))))
-    sample = rows.where(share).select("text", F.col("label").cast("int").alias("label")).toPandas()
+    sample = rows.where(share).distinct().toPandas()
     sample = sample.sort_values(["text", "label"])
     return SubwordModel().fit(sample["text"].tolist(), sample["label"].to_numpy(np.int64))
 

@@ -43,3 +43,9 @@ def texts_read(monkeypatch, labelled, *bound):
 def test_training_reads_ten_megabytes_in_full(spark, monkeypatch):
     labelled = spark.range(1000).select(F.repeat(F.format_string("%09d ", "id"), F.lit(1000)).alias("text"), (F.col("id") % 2).alias("label"))
     assert len(texts_read(monkeypatch, labelled)) == 1000
+
+
+def test_copies_of_a_text_count_once(spark, monkeypatch):
+    rows = [("a copied text", 1)] * 500 + [(f"text number {k:02}", k % 2) for k in range(20)] + [("a copied text", 0)]
+    read = texts_read(monkeypatch, spark.createDataFrame(rows, "text string, label int"), 20 * 14 + 2 * 13)
+    assert sorted(read) == ["a copied text"] * 2 + [f"text number {k:02}" for k in range(20)]
