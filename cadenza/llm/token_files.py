@@ -35,8 +35,8 @@ from cadenza.llm.word_bpe import word_encoder
 from cadenza.session import fresh_dir
 
 VOCABULARY, END_ID = "byte_bpe_50k.json", 0
-#: Times that pairs are replaced, and how often a pair must occur for a rule.
-ROUNDS, LEAST = 8, 8
+#: How often a pair must occur for a rule.
+LEAST = 8
 SLOT_BITS = 20
 REMEMBERED = 500_000
 
@@ -64,7 +64,7 @@ def compress(ids: np.ndarray, ends: np.ndarray, base: int) -> tuple[np.ndarray,
     last = np.zeros(len(ids), bool)
     last[ends - 1] = True
     rules, spans = [np.zeros((0, 2), np.uint64)], np.ones(base, np.int64)
-    for _ in range(ROUNDS):
+    while True:
         pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
         ordered = np.sort(pairs[~last[:-1]])
         edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])) if len(ordered) else np.zeros(1, int)
@@ -88,8 +88,6 @@ def compress(ids: np.ndarray, ends: np.ndarray, base: int) -> tuple[np.ndarray,
         stays = np.ones(len(symbols), bool)
         stays[at + 1] = False
         symbols, last = symbols[stays], last[stays]
-        if len(at) < 0.01 * len(stays):
-            break
     return np.concatenate(rules), spans[base:], symbols, np.flatnonzero(last) + 1
 
 

@@ -80,3 +80,10 @@ def test_no_texts(spark, folder):
     path = fresh_dir(spark, "tokens")
     token_files.write_token_table(documents(spark, []), {b"a": 0}, path)
     assert token_files.read_token_table(spark, path).count() == 0
+
+
+def test_long_copies_become_few_symbols():
+    ids = np.tile(np.arange(1, 4097, dtype=np.uint32), 20)
+    rules, spans, symbols, ends = token_files.compress(ids, np.arange(1, 21) * 4096, 5000)
+    assert len(symbols) == 20 and spans.max() == 4096 and ends.tolist() == list(range(1, 21))
+    assert (token_files.expand(symbols, rules, 5000) == ids).all()
