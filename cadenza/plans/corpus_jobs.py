@@ -13,7 +13,7 @@ Run from the command line::
 
 where <job> is ``ingest``, ``incremental`` (repeatable: ingests only new or
 changed files), ``stream`` (repeatable, checkpointed) or one of the analyses
-``track_details``, ``artist_features``, ``duration_summary``,
+``track_details``, ``positional_track_details`` (reads seven fields by slot), ``artist_features``, ``duration_summary``,
 ``tag_cooccurrence``, ``yearly_correlation``, ``year_regression``.
 """
 
@@ -30,7 +30,7 @@ from cadenza.operators import features, ingest, regression, stats
 from cadenza.plans.catalogue_reports import top_pairs_from_songs
 from cadenza.schema import CORRELATION_MEASURES, LEDGER_SCHEMA, TRACK_DETAIL_COLUMNS
 from cadenza.session import build_session, fresh_dir
-from cadenza.sources import decode, tables, writers
+from cadenza.sources import decode, slots, tables, writers
 from cadenza.sources.files import list_corpus, scan_track_files, stream_corpus
 from cadenza.streaming import ingest_stream
 
@@ -122,6 +122,13 @@ def track_details_job(files: DataFrame, output: str) -> DataFrame:
     return writers.stored(records, f"{output}/track_details")
 
 
+def positional_track_details_job(files: DataFrame, output: str) -> DataFrame:
+    """Write the track detail records, seven fields read by slot, to ``<output>/track_details``, the rest to ``<output>/quarantine``."""
+    decoded = writers.stored(slots.decode_by_slot(files), f"{output}/decoded")
+    decode.quarantine_rows(decoded).write.parquet(f"{output}/quarantine")
+    return writers.stored(decoded.where("reason is null").drop("reason", "length"), f"{output}/track_details")
+
+
 def artist_features_job(files: DataFrame, output: str) -> DataFrame:
     """Year, loudness and artist figures per decodable file, written as headerless lines."""
     rows = writers.stored(features.artist_features(_decoded(files), key="source_path"),
@@ -197,6 +204,11 @@ def track_details_report(spark: SparkSession, folder: str) -> DataFrame:
     return _run_job(track_details_job, spark, folder, "track-details")
 
 
+def positional_track_details_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's track record with seven fields read by slot, for corpora that name their fields otherwise."""
+    return _run_job(positional_track_details_job, spark, folder, "positional-details")
+
+
 def artist_features_report(spark: SparkSession, folder: str) -> DataFrame:
     """Year, loudness and artist figures of each decodable file, also written as lines."""
     return _run_job(artist_features_job, spark, folder, "artist-features")
@@ -297,6 +309,7 @@ JOBS = {
     "ingest": ingest_corpus_job,
     "incremental": incremental_job,
     "track_details": track_details_job,
+    "positional_track_details": positional_track_details_job,
     "artist_features": artist_features_job,
     "duration_summary": duration_summary_job,
     "tag_cooccurrence": tag_cooccurrence_job,

@@ -11,9 +11,8 @@ one pass per file: the schema names only the three groups' record tables and
 skipped by the parser without being materialised.  Record values are kept as
 their JSON text, picked by field name and cast to the catalogue types.  JSON
 ``NaN`` and ``Infinity`` tokens are accepted, as Python's ``json`` accepts them.
-A file whose groups have an unexpected shape is still valid JSON; only for
-such rows, which Spark marks as corrupt, a second parse into a map tells a
-valid object from broken text.
+A file whose groups have an unexpected shape is still valid JSON: it keeps the groups
+that do fit.  The same parse tells whether the text is one object and nothing else.
 
 Files that cannot be decoded get the first reason that applies:
 ``empty``, ``not_utf8``, ``not_json``, ``missing_group``, ``missing_field``.
@@ -31,10 +30,9 @@ GROUPS = tuple(GROUP_FIELDS)
 _RECORD_TABLE = "songs: struct<fields: array<string>, rows: array<array<string>>>"
 _FILE_SCHEMA = ", ".join(
     f"{g} struct<{_RECORD_TABLE}" + (", artist_terms: array<string>" if g == "metadata" else "") + ">"
-    for g in GROUPS) + ", _corrupt_record string"
+    for g in GROUPS)
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
 }
@@ -49,16 +47,16 @@ def _text(content: Column) -> Column:
 
 
 def parse_groups(files: DataFrame, content: str = "content") -> DataFrame:
-    """Add ``_utf8_ok``, ``_json_ok`` and one parsed struct column per group (``_g_<group>``)."""
+    """``_utf8_ok``, ``_json_ok`` and one parsed struct column per group (``_g_<group>``) in place of the content."""
     text = _text(F.col(content))
-    parsed = F.from_json(text, _FILE_SCHEMA, _JSON_OPTIONS)
-    framed = F.btrim(text, F.lit(_JSON_SPACE))
-    # The parser stops after the first object; as a list, the text shows whether more follows.
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _JSON_OPTIONS)
-    json_ok = (F.col("_file").isNotNull() & F.coalesce(F.size(listed) == 1, F.lit(False))
-               & framed.startswith("{") & framed.endswith("}"))
-    out = (files.withColumn("_file", parsed)
-           .withColumn("_utf8_ok", F.is_valid_utf8(text))
+    # The text is parsed inside an object with a second key: text after the first value breaks it or adds keys.
+    framed = F.from_json(F.concat(F.lit('{"file":'), text, F.lit(',"end":{}}')), f"map<string, struct<{_FILE_SCHEMA}>>", _JSON_OPTIONS)
+    json_ok = F.coalesce(F.size("_frame") == 2, F.lit(False)) & F.col("_opens")
+    kept = [c for c in files.columns if c != content]
+    # The parsed file leaves through a generator, so that no later step repeats the parse.
+    out = (files.select(F.inline(F.array(F.struct(
+               *kept, F.is_valid_utf8(text).alias("_utf8_ok"), F.btrim(text, F.lit(_JSON_SPACE)).startswith("{").alias("_opens"), framed.alias("_frame")))))
+           .withColumn("_file", F.element_at("_frame", "file"))
            .withColumn("_json_ok", json_ok))
     for g in GROUPS:
         out = out.withColumn(f"_g_{g}", F.col("_file")[g])
@@ -77,29 +75,18 @@ def _has_rows(group: str) -> Column:
     return F.coalesce(F.size(_songs(group)["rows"]) > 0, F.lit(False))
 
 
-_POSITIONS = {name: pos for positions in POSITIONAL_LAYOUT.values() for pos, name in positions}
-
-
-def _field_index(group: str, name: str, by_position: bool = False) -> Column:
-    """Zero-based index of ``name`` in the group's record; -1 when absent.
-
-    By name, the index is looked up in the field list.  ``by_position`` reads
-    the fields that have a fixed slot (see ``POSITIONAL_LAYOUT``) from that
-    slot whatever the field list says; :func:`field_layout` tells whether
-    that is safe for a file.
-    """
-    if by_position and name in _POSITIONS:
-        return F.lit(_POSITIONS[name])
+def _field_index(group: str, name: str) -> Column:
+    """Zero-based index of ``name`` in the group's record; -1 when absent."""
     return F.coalesce(F.array_position(_songs(group)["fields"], F.lit(name)), F.lit(0)) - 1
 
 
-def _field_present(group: str, name: str, by_position: bool = False) -> Column:
-    idx = _field_index(group, name, by_position)
+def _field_present(group: str, name: str) -> Column:
+    idx = _field_index(group, name)
     return (idx >= 0) & F.coalesce(idx < F.size(_row0(group)), F.lit(False))
 
 
-def _field_value(group: str, name: str, by_position: bool = False) -> Column:
-    raw = F.get(_row0(group), _field_index(group, name, by_position))
+def _field_value(group: str, name: str) -> Column:
+    raw = F.get(_row0(group), _field_index(group, name))
     dtype = scalar_type(name)
     if dtype.simpleString() == "string":
         return raw
@@ -111,14 +98,14 @@ def _field_value(group: str, name: str, by_position: bool = False) -> Column:
     return F.when(number % 1 == 0, number.try_cast(dtype))
 
 
-def _reason(by_position: bool = False) -> Column:
+def _reason() -> Column:
     groups_ok = F.lit(True)
     for g in GROUPS:
         groups_ok = groups_ok & _has_rows(g)
     fields_ok = F.lit(True)
     for g, fields in GROUP_FIELDS.items():
         for name, _ in fields:
-            fields_ok = fields_ok & _field_present(g, name, by_position)
+            fields_ok = fields_ok & _field_present(g, name)
     return (F.when(F.col("length") == 0, F.lit("empty"))
             .when(~F.col("_utf8_ok"), F.lit("not_utf8"))
             .when(~F.col("_json_ok"), F.lit("not_json"))
@@ -126,19 +113,17 @@ def _reason(by_position: bool = False) -> Column:
             .when(~fields_ok, F.lit("missing_field")))
 
 
-def decode_track_files(files: DataFrame, content: str = "content",
-                       by_position: bool = False) -> DataFrame:
+def decode_track_files(files: DataFrame, content: str = "content") -> DataFrame:
     """Decode every row of a corpus listing.
 
     Returns the 15 scalar catalogue columns, ``artist_terms`` (stored order,
     empty when absent), ``source_path``, ``source_modified``, ``length`` and
-    ``reason`` (null for a decodable file).  Fields are matched by name, or,
-    with ``by_position``, the fields that have a fixed slot are read from it.
-    The caller filters on qualifying names first; see :func:`decode_qualifying`.
+    ``reason`` (null for a decodable file).  Fields are matched by name (by slot:
+    :mod:`cadenza.sources.slots`).  The caller filters on qualifying names first; see :func:`decode_qualifying`.
     """
     parsed = parse_groups(files, content)
     owner = {name: g for g, fields in GROUP_FIELDS.items() for name, _ in fields}
-    columns = [_field_value(owner[c], c, by_position).alias(c) for c in SCALAR_COLUMNS]
+    columns = [_field_value(owner[c], c).alias(c) for c in SCALAR_COLUMNS]
     terms = F.coalesce(F.col("_g_metadata")["artist_terms"], F.array().cast("array<string>"))
     record = F.struct(
         *columns,
@@ -146,7 +131,7 @@ def decode_track_files(files: DataFrame, content: str = "content",
         F.col("path").alias("source_path"),
         F.col("modification_time").alias("source_modified"),
         F.col("length"),
-        _reason(by_position).alias("reason"),
+        _reason().alias("reason"),
     )
     # The record leaves through a generator.  A later filter on its fields
     # (such as ``reason IS NULL``) then stays above the parse instead of being
@@ -155,9 +140,9 @@ def decode_track_files(files: DataFrame, content: str = "content",
     return parsed.select(F.inline(F.array(record)))
 
 
-def decode_qualifying(files: DataFrame, suffix: str = ".h5", by_position: bool = False) -> DataFrame:
+def decode_qualifying(files: DataFrame, suffix: str = ".h5") -> DataFrame:
     """Decode the qualifying files of a listing (see :func:`decode_track_files`)."""
-    return decode_track_files(files.where(qualifies("path", suffix)), by_position=by_position)
+    return decode_track_files(files.where(qualifies("path", suffix)))
 
 
 def decoded_rows(decoded: DataFrame) -> DataFrame:
