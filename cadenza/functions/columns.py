@@ -50,3 +50,8 @@ def format_line(cols: Sequence[Column | str], sep: str = ",") -> Column:
     """
     parts = [F.coalesce(_col(c).cast("string"), F.lit("")) for c in cols]
     return F.concat_ws(sep, *parts)
+
+
+def spelling_key(c: Column | str) -> Column:
+    """What spellings of one name share: Unicode lower case, no white space at the ends, single spaces inside."""
+    return F.btrim(F.regexp_replace(F.lower(_col(c)), r"(?U)\s+", " "))

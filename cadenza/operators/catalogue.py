@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadenza.functions.columns import spelling_key
+from cadenza.operators.cooccurrence import term_sets
+
 
 def latest_versions(songs: DataFrame, key: str = "track_id", order: str = "ingested_at") -> DataFrame:
     """One row per key: the row with the greatest ``order`` value, all columns unchanged.
@@ -90,3 +93,47 @@ def attribute_conflicts(songs: DataFrame, key: str = "artist_id",
     for _, out in attributes:
         cond = cond | (F.col(out) > 1)
     return counts.where(cond)
+
+
+def history(songs: DataFrame, key: str = "track_id", order: str = "ingested_at",
+            ignored: Sequence[str] = ("source_path",)) -> DataFrame:
+    """Periods in which a key's values stayed the same: key, ``valid_from``, ``valid_to`` and the values.
+
+    ``valid_to`` is the start of the key's next period, null for the last one.  A version starts a period when any
+    column but ``ignored`` differs from the version before; NaN equals NaN and null equals only null.  Repeated rows
+    never do, as they are copies.  Both window steps share one shuffle by key.
+    """
+    values = [c for c in songs.columns if c not in {key, order, *ignored}]
+    w = Window.partitionBy(key).orderBy(order)
+    before = F.lag(F.struct(*values)).over(w)
+    starts = (songs.select(key, order, *values, (before.isNull() | ~before.eqNullSafe(F.struct(*values))).alias("_new"))
+              .where("_new"))
+    return starts.select(key, F.col(order).alias("valid_from"), F.lead(order).over(w).alias("valid_to"), *values)
+
+
+def same_songs(songs: DataFrame) -> DataFrame:
+    """``track_id, main_track_id, tracks``: the tracks whose song one artist has under several track ids.
+
+    Tracks are the same song when artist and title agree, the title up to letter case and white space.  The smallest
+    track id stands for the song.  Tracks without an artist or a title are left out.
+    """
+    current = latest_versions(songs.select("track_id", "artist_id", "title", "ingested_at"))
+    named = (current.withColumn("_title", spelling_key("title"))
+             .where(F.col("artist_id").isNotNull() & (F.col("_title") != "")))
+    w = Window.partitionBy("artist_id", "_title")
+    return (named.select("track_id", F.min("track_id").over(w).alias("main_track_id"),
+                         F.count(F.lit(1)).over(w).alias("tracks")).where("tracks > 1"))
+
+
+def artist_table(current: DataFrame) -> DataFrame:
+    """One row per artist of the current tracks: figures, number of ``tracks`` and sorted tag set.
+
+    The figures come together from the artist's latest track, ties going to the smallest track id.  Partial
+    aggregates meet before the shuffle, so an artist with very many tracks costs no more there than others.
+    """
+    figures = ("artist_name", "artist_location", "artist_hotttnesss", "artist_familiarity")
+    latest = F.struct(-F.unix_micros("ingested_at"), "track_id")
+    rows = current.where(F.col("artist_id").isNotNull()).groupBy("artist_id").agg(
+        F.min_by(F.struct(*figures), latest).alias("_of"), F.count(F.lit(1)).alias("tracks"))
+    return (rows.join(term_sets(current.select("artist_id", "artist_terms")), "artist_id")
+            .select("artist_id", "_of.*", "tracks", "terms"))

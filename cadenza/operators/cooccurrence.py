@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadenza.session import fresh_dir
+from cadenza.sources.writers import stored
 
 
 def _empty_terms():
@@ -112,49 +114,33 @@ def term_artist_counts(df: DataFrame, key: str = "artist_id",
             .where(F.col("artists") > 0))
 
 
-_SUMMARY_SCHEMA = "term_a string, term_b string, c long"
+def approx_top_pairs(pairs: DataFrame, k: int = 50, slots: int = 1 << 20, error: float = 0.0001) -> DataFrame:
+    """The k most shared pairs with their counts ``n_est``, without a count for every pair.
 
-
-def _misra_gries(counters: int):
-    """A per-partition Misra-Gries summary over Arrow batches of pairs.
-
-    Keeps at most ``counters`` counts.  Whenever more are held, the
-    (counters+1)-th largest count is subtracted from the larger ones and the
-    rest is dropped; counts may reach 0, so evenly spread pairs still leave some.  Each count then underestimates the true
-    partition count by at most (pairs in the partition) / (counters + 1).
-    """
-    def summarize(batches):
-        counts = None
-        for batch in batches:
-            if batch.empty:
-                continue
-            sizes = batch.groupby(["term_a", "term_b"]).size()
-            counts = sizes if counts is None else counts.add(sizes, fill_value=0)
-            if len(counts) > counters:
-                largest = counts.nlargest(counters + 1)
-                counts = largest.iloc[:-1] - largest.iloc[-1]
-        if counts is not None and len(counts):
-            out = counts.astype("int64").rename("c").reset_index()
-            out.columns = ["term_a", "term_b", "c"]
-            yield out
-    return summarize
-
-
-def approx_top_pairs(pairs: DataFrame, k: int = 50, counters: int = 10000) -> DataFrame:
-    """The k most shared pairs with estimated counts ``n_est``, from mergeable summaries.
-
-    Each partition of the pair stream is reduced to a bounded Misra-Gries
-    summary; summaries are merged by adding counts (the mergeable-summaries
-    rule), so memory per task and shuffle volume are bounded by ``counters``
-    per partition however many distinct pairs exist.  Every estimate is below
-    the true count by at most total / (counters + 1); the default keeps that
-    within 0.0001 of all pair occurrences.
+    Pairs are first counted in a table of hashed slots, so memory and shuffle stay bounded by ``slots`` however many
+    different pairs exist.  No pair is more frequent than its slot.  Then the pairs of the fullest slots
+    are counted by themselves, and those of every further slot that could hold a pair more frequent than the k-th found by over
+    ``error`` of all occurrences.  So the counts are exact, and a pair is missed only if it exceeds the k-th by less.
+    ``pairs`` is read two or three times.
     """
-    summaries = pairs.select("term_a", "term_b").mapInPandas(
-        _misra_gries(counters), _SUMMARY_SCHEMA)
-    estimates = summaries.groupBy("term_a", "term_b").agg(F.sum("c").alias("n_est"))
-    return (estimates.orderBy(F.desc("n_est"), "term_a", "term_b").limit(k)
-            .select("term_a", "term_b", "n_est"))
+    keyed = pairs.select("term_a", "term_b", F.pmod(F.xxhash64("term_a", "term_b"), F.lit(slots)).alias("slot"))
+    spark = pairs.sparkSession
+    held = stored(keyed.groupBy("slot").agg(F.count(F.lit(1)).alias("n")), fresh_dir(spark, "pair-slots"))
+    total = held.agg(F.sum("n")).first()[0] or 0
+    least = min((r["n"] for r in held.orderBy(F.desc("n")).limit(4 * k).collect()), default=0)
+
+    def counted(least: float) -> DataFrame:
+        full = held.where(F.col("n") >= least).select("slot")
+        return top_pairs_of(keyed.join(F.broadcast(full), "slot", "left_semi").groupBy("term_a", "term_b").agg(F.count(F.lit(1)).alias("n_est")))
+
+    def top_pairs_of(counts: DataFrame) -> DataFrame:
+        return counts.orderBy(F.desc("n_est"), "term_a", "term_b").limit(k)
+
+    found = counted(least).collect()  # k rows at most
+    needed = (found[-1]["n_est"] if len(found) == k else 0) + int(error * total)
+    if needed < least - 1:
+        found = counted(needed + 1 if len(found) == k else 0).collect()
+    return spark.createDataFrame(found, "term_a string, term_b string, n_est long")
 
 
 def yearly_term_shares(df: DataFrame, year: str = "year", terms: str = "artist_terms") -> DataFrame:

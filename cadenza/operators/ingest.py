@@ -18,6 +18,7 @@ from cadenza.operators.joins import keys_for_join
 from cadenza.schema import CATALOGUE_COLUMNS, LEDGER_SCHEMA, SCALAR_COLUMNS
 from cadenza.sources.decode import decode_qualifying, decoded_rows, quarantine_rows
 from cadenza.sources.files import scan_track_files
+from cadenza.sources.parted import change_parted
 
 OUTCOMES = ("ingested", "failed", "started")
 
@@ -57,6 +58,19 @@ def next_run_id(ledger: DataFrame) -> int:
     return int(top or 0) + 1
 
 
+def ledger_mismatches(songs: DataFrame, ledger: DataFrame, since: datetime) -> DataFrame:
+    """``path, ledger_ingests, catalogue_rows`` of files whose catalogue rows don't match the ledger.
+
+    Only rows ingested from ``since`` on count, the time from which the ledger is complete.  Both tables are
+    added up in one aggregation, so a path that only one of them has gets a zero for the other.
+    """
+    written = songs.where(F.col("ingested_at") >= F.lit(since)).select(F.col("source_path").alias("path"), F.lit(0).alias("l"), F.lit(1).alias("c"))
+    recorded = ledger.where(F.col("outcome") == "ingested").select("path", F.lit(1).alias("l"), F.lit(0).alias("c"))
+    return (recorded.unionAll(written).groupBy("path")
+            .agg(F.sum("l").alias("ledger_ingests"), F.sum("c").alias("catalogue_rows"))
+            .where("ledger_ingests <> catalogue_rows"))
+
+
 def ledger_rows(decoded: DataFrame, run_id: int, finished_at: datetime) -> DataFrame:
     """One ledger row per processed file: ``ingested`` with its track, or ``failed`` with the reason."""
     ok = F.col("reason").isNull()
@@ -91,11 +105,7 @@ def incremental_ingest(files: DataFrame, ledger: DataFrame, catalogue_dir: str,
     run_id = next_run_id(history)
     pending = pending_files(files, history, suffix).select(
         "path", "modification_time", "length").persist()
-    # Only the pending files' contents are decoded.  Their keys are usually few
-    # and are broadcast, so the file contents are filtered where they are read
-    # instead of being shuffled.
-    todo = files.join(keys_for_join(pending), ["path", "modification_time", "length"], "left_semi")
-    decoded = decode_qualifying(todo, suffix).persist()
+    decoded = decode_qualifying(pending_contents(files, pending), suffix).persist()
     try:
         when = now or datetime.now(timezone.utc)
         rows = decoded_rows(decoded).withColumn("ingested_at", F.lit(when).cast("timestamp"))
@@ -111,6 +121,19 @@ def incremental_ingest(files: DataFrame, ledger: DataFrame, catalogue_dir: str,
     return run_id
 
 
+def pending_contents(files: DataFrame, pending: DataFrame) -> DataFrame:
+    """The listed files with their content that are pending.
+
+    New files are mostly recent, so the scan takes only the pending files' range of times and skips whole row groups.
+    Within it, the keys are usually few and are broadcast: contents are filtered where they are read instead of being
+    shuffled.
+    """
+    micros = F.unix_micros("modification_time")
+    first, last = pending.agg(F.min(micros), F.max(micros)).first()
+    in_range = F.lit(False) if first is None else F.col("modification_time").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+    return files.where(in_range).join(keys_for_join(pending), ["path", "modification_time", "length"], "left_semi")
+
+
 def _appended_ledger(spark, ledger_dir: str) -> DataFrame:
     """Ledger rows of the runs that have a commit record."""
     try:
@@ -154,21 +177,17 @@ def upsert(songs: DataFrame, delivered: DataFrame, merged_at: datetime) -> DataF
 
 def upsert_into(table: str, files: DataFrame, quarantine: str, merged_at: datetime | None = None,
                 suffix: str = ".h5") -> int:
-    """Merge a delivery of track files into a versioned catalogue table; return the new version.
+    """Merge a delivery of track files into a catalogue table in parts; return the new version.
 
-    The latest committed version is read, the delivery is decoded once
-    (undecodable files are written to ``quarantine``), and the merged
-    catalogue is published as the next version, which readers switch to in
-    one step.  One writer at a time is assumed per table.
+    The delivery is decoded once, and undecodable files are written to ``quarantine``.  Only the parts that hold delivered
+    tracks are read and rewritten.  Readers switch to the merged catalogue in one step.  One writer at a time is
+    assumed per table.
     """
-    from cadenza.sources.writers import read_latest_version, write_version
-    spark = files.sparkSession
     decoded = decode_qualifying(files, suffix).persist()
     try:
         quarantine_rows(decoded).write.mode("errorifexists").parquet(quarantine)
-        current = read_latest_version(spark, table)
-        merged = upsert(current, decoded_rows(decoded), merged_at or datetime.now(timezone.utc))
-        return write_version(merged, table)
+        delivered, when = decoded_rows(decoded), merged_at or datetime.now(timezone.utc)
+        return change_parted(table, delivered.select("track_id"), "track_id", lambda songs: upsert(songs, delivered, when))
     finally:
         decoded.unpersist()
 

@@ -8,7 +8,7 @@ can sort, so the quantiles are found by selection instead:
 2. The target ranks of each quantile (the two neighbours of position
    q*(n-1)) start with the group's whole value interval.  While an interval
    holds more than ``max_window`` values, a histogram pass splits it into
-   ``buckets`` equal-width buckets; counting per bucket is a partial
+   ``buckets`` buckets; counting per bucket is a partial
    aggregate, so hot groups are spread over all tasks.  Cumulative bucket
    counts locate the bucket holding each rank, whose exact minimum and
    maximum become the new interval.  Bucketing is monotone in the value, so
@@ -56,13 +56,23 @@ def _within(v: Column) -> Column:
 
 
 def _bucket(v: Column, buckets: int) -> Column:
-    """Bucket of a value in its interval; infinities have buckets of their own at both ends."""
-    def half(x: Column) -> Column:
-        # Halving first keeps hi - lo finite for values near the double range limits.
-        return F.greatest(F.least(x, F.lit(sys.float_info.max)), F.lit(-sys.float_info.max)) * 0.5
+    """Bucket of a value in its interval; infinities have buckets of their own at both ends.
 
-    low, span = half(F.col("_lo")), half(F.col("_hi")) - half(F.col("_lo"))
-    share = F.when(span > 0, (half(v) - low) / span).otherwise(F.when(v > F.col("_lo"), 1.0).otherwise(0.0))
+    Buckets are equally wide, by value in an interval whose ends differ by no more than a factor of 2, else by
+    exponent.  So a few passes split any values, however many orders of magnitude they span.
+    """
+    def finite(x: Column) -> Column:
+        return F.greatest(F.least(x, F.lit(sys.float_info.max)), F.lit(-sys.float_info.max))
+
+    def exponent(x: Column) -> Column:
+        # Above 0 for the smallest positive number and below 0 for the largest negative one.
+        return F.when(x == 0, 0.0).otherwise(F.signum(x) * (F.log2(F.abs(x)) + 1080))
+
+    low, high, v_ = finite(F.col("_lo")), finite(F.col("_hi")), finite(v)
+    narrow = (F.signum(low) * F.signum(high) > 0) & (F.greatest(F.abs(low), F.abs(high)) * 0.5 <= F.least(F.abs(low), F.abs(high)))
+    by_value = (v_ - low) / (high - low)
+    by_exponent = (exponent(v_) - exponent(low)) / (exponent(high) - exponent(low))
+    share = F.when(low == high, F.when(v > F.col("_lo"), 1.0).otherwise(0.0)).when(narrow, by_value).otherwise(by_exponent)
     return (F.when(v == float("inf"), buckets).when(v == float("-inf"), -1)
             .otherwise(F.least(F.lit(buckets - 1), F.floor(share * buckets))).cast("int"))
 

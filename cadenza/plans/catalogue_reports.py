@@ -229,8 +229,9 @@ def term_artist_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_term_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The 50 most shared tag pairs with counts estimated from bounded summaries."""
-    return cooccurrence.approx_top_pairs(cooccurrence.term_pairs(_term_sets(spark, folder)), TOP_K)
+    """The 50 most shared tag pairs, found by a count table of bounded size."""
+    sets = writers.stored(_term_sets(spark, folder), fresh_dir(spark, "term-sets"))
+    return cooccurrence.approx_top_pairs(cooccurrence.term_pairs(sets), TOP_K)
 
 
 def yearly_tag_shares(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,7 @@ from cadenza.schema import CORRELATION_MEASURES, LEDGER_SCHEMA, TRACK_DETAIL_COL
 from cadenza.session import build_session, fresh_dir
 from cadenza.sources import decode, slots, tables, writers
 from cadenza.sources.files import list_corpus, scan_track_files, stream_corpus
+from cadenza.sources.parted import create_parted, read_parted
 from cadenza.streaming import ingest_stream
 
 CATALOGUE_OUTPUT_COLUMNS = (
@@ -266,16 +267,14 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the delivered files into a versioned copy of the catalogue; return the new version.
+    """Merge the delivered files into a managed copy of the catalogue; return what readers then see.
 
-    The stored catalogue is published as version 1 of a managed table, the
-    delivery is merged into it as version 2, and the version readers now see
-    is returned.
+    The stored catalogue is published as a table in parts, of which the delivery replaces those it touches.
     """
     out = fresh_dir(spark, "catalogue")
-    writers.write_version(tables.songs(spark, folder), f"{out}/table")
+    create_parted(tables.songs(spark, folder), f"{out}/table", "track_id")
     ingest.upsert_into(f"{out}/table", tables.track_files(spark, folder), f"{out}/quarantine")
-    return writers.read_latest_version(spark, f"{out}/table")
+    return read_parted(spark, f"{out}/table")
 
 
 def ingest_corpus_job(files: DataFrame, output: str) -> DataFrame:

@@ -69,7 +69,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.parquet(path)
 
 
-def write_version(df: DataFrame, table: str) -> int:
+def write_version(df: DataFrame | dict[str, DataFrame], table: str) -> int:
     """Write ``df`` as the next version of a versioned table and publish it.
 
     The rows go to ``<table>/version=<k>``; only after that write has committed
@@ -77,12 +77,15 @@ def write_version(df: DataFrame, table: str) -> int:
     (:func:`read_latest_version`) open the highest committed version, so they
     see either the old table or the new one, never a half-written mix.  A
     stopped write leaves an unpublished folder that the next write replaces.
+
+    Several named tables are published together: one record commits them all.
     """
-    spark = df.sparkSession
     root = table.rstrip("/")
-    latest = _latest_committed(spark, root)
-    version = (latest or 0) + 1
-    df.write.mode("overwrite").parquet(f"{root}/version={version}")
+    parts = df if isinstance(df, dict) else {"": df}
+    spark = next(iter(parts.values())).sparkSession
+    version = (_latest_committed(spark, root) or 0) + 1
+    for name, part in parts.items():
+        part.write.mode("overwrite").parquet(f"{root}/version={version}/{name}".rstrip("/"))
     spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{root}/_commits")
     return version
 
@@ -97,11 +100,10 @@ def _latest_committed(spark, root: str) -> int | None:
     return row[0]
 
 
-def read_latest_version(spark, table: str) -> DataFrame:
-    """The highest committed version of a versioned table."""
+def read_latest_version(spark, table: str, name: str = "") -> DataFrame:
+    """The highest committed version of a versioned table, or of one of several published together."""
     root = table.rstrip("/")
     version = _latest_committed(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed version in {root}")
-    return spark.read.parquet(f"{root}/version={version}")
-
+    return spark.read.parquet(f"{root}/version={version}/{name}".rstrip("/"))

@@ -70,16 +70,16 @@ def test_approx_top_pairs_bounds(spark, folder):
             assert pair in returned
 
 
-def test_misra_gries_summary_error_bound_with_few_counters(spark, sf001):
+def test_top_pairs_from_few_slots(spark, sf001):
     exact = _exact_pairs(sf001)
-    total = sum(exact.values())
-    sets = cooccurrence.term_sets(tables.songs(spark, sf001))
-    pairs = cooccurrence.term_pairs(sets).repartition(3)
-    counters = 200
-    got = cooccurrence.approx_top_pairs(pairs, k=50, counters=counters).collect()
-    for r in got:
-        n = exact[(r["term_a"], r["term_b"])]
-        assert n - total / (counters + 1) <= r["n_est"] <= n
+    pairs = cooccurrence.term_pairs(cooccurrence.term_sets(tables.songs(spark, sf001))).repartition(3)
+    for slots in (1, 200):
+        got = {(r["term_a"], r["term_b"]): r["n_est"] for r in cooccurrence.approx_top_pairs(pairs, k=50, slots=slots, error=0).collect()}
+        assert len(got) == 50 and all(exact[p] == n for p, n in got.items())
+        assert sorted(got.values()) == sorted(exact.values())[-50:]
+    assert cooccurrence.approx_top_pairs(pairs.limit(0)).count() == 0
+    few = spark.createDataFrame([("a", "b"), ("a", "c"), ("a", "b")], "term_a string, term_b string")
+    assert [tuple(r) for r in cooccurrence.approx_top_pairs(few).collect()] == [("a", "b", 2), ("a", "c", 1)]
 
 
 def test_fit_year_normal_matches_numpy(spark, folder):

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from cadenza.operators import ingest
 from cadenza.plans import catalogue_reports as reports
 from cadenza.plans import corpus_jobs as jobs
+from cadenza.sources import tables
 
 
 def _plan(df) -> str:
@@ -72,3 +74,17 @@ def test_top_pairs_plan_is_lean(spark, sf001):
     final = plan.split("== Initial Plan ==")[0]
     # Two shuffles: by artist for the tag sets, by pair for the counts (the total reuses the latter).
     assert len(re.findall(r"\+- Exchange hashpartitioning", final)) == 2
+
+
+def test_pending_files_limit_the_scan_of_contents(spark, sf001):
+    files = tables.track_files(spark, sf001)
+    pending = ingest.pending_files(files, tables.ingest_ledger(spark, sf001)).select("path", "modification_time", "length")
+    found = ingest.pending_contents(files, pending)
+    assert found.count() == pending.count() > 0
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    try:
+        scan = next(x for x in _scans(_plan(found.select("*"))) if "content:binary" in x)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(modification_time" in scan and "LessThanOrEqual(modification_time" in scan
+    assert ingest.pending_contents(files, pending.limit(0)).count() == 0

@@ -82,3 +82,24 @@ def test_hot_values_and_infinities_are_never_ranked_in_bulk(spark, monkeypatch):
     assert got["hot"] == [7.0, 7.0, 7.0]
     assert got["ends"] == [-inf, 200 / 7, inf]
     assert got["one"] == pytest.approx([125 / 3, 250 / 3, 125.0])
+
+
+def test_few_passes_for_values_of_any_size(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    groups = {"spread": np.exp(rng.uniform(-700, 700, 2000)) * rng.choice([-1, 1], 2000),
+              "small": 10.0 ** rng.uniform(-60, 60, 2000),
+              "close": 1 + np.arange(2000) * 2.0 ** -52,
+              "tiny": np.arange(2000) * 5e-324,
+              "two heaps": np.concatenate([np.full(1000, -1e300), 1e-300 + np.arange(1000) * 1e-316])}
+    passes = []
+
+    def spy(*args, refine=quantiles._refine):
+        passes.append(1)
+        return refine(*args)
+
+    monkeypatch.setattr(quantiles, "_refine", spy)
+    df = spark.createDataFrame([(k, float(v)) for k, own in groups.items() for v in own], "k string, v double")
+    got = {r["k"]: r["_q"] for r in exact_quantiles(df, ["k"], "v", QS, max_window=1).collect()}
+    assert len(passes) <= 7
+    for k, own in groups.items():
+        assert got[k] == pytest.approx(np.quantile(own, QS).tolist(), rel=1e-12, abs=1e-323), k
