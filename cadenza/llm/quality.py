@@ -111,8 +111,10 @@ def posterior(votes: np.ndarray, share: float, accuracy: np.ndarray) -> np.ndarr
 def fit_rules(docs: DataFrame) -> tuple[float, dict[str, float]]:
     """Estimate the share of good texts and the rules' accuracies over all texts of ``docs``."""
     votes = rule_votes(F.col("m"))
-    patterns = (docs.select(text_measures("text").alias("m")).where(~base_failed(F.col("m")))
-                .groupBy(*(v.alias(k) for k, v in votes.items())).count().toPandas())
+    # Failed texts are left out at the end: Spark would move a filter below the measuring and measure twice.
+    patterns = (docs.select(text_measures("text").alias("m"))
+                .groupBy(base_failed(F.col("m")).alias("failed"), *(v.alias(k) for k, v in votes.items())).count().toPandas())
+    patterns = patterns[~patterns["failed"].astype(bool)]
     share, accuracy = fit_accuracies(patterns[list(votes)].to_numpy(float), patterns["count"].to_numpy(float))
     return share, dict(zip(votes, accuracy.tolist()))
 

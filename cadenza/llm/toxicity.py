@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.textio import read_table, text_chunks
+from cadenza.session import fresh_dir
 
 SIZES, BUCKET_BITS, WIDTH = (4, 5, 6), 20, 8
 #: Bytes of a passage.
@@ -161,17 +162,23 @@ def text_scores(texts: list[str | None], weights: np.ndarray, bias: float) -> np
     return 1 / (1 + np.exp(-np.clip(np.maximum.reduceat(value, np.flatnonzero(np.diff(text, prepend=-1))), -30, 30)))
 
 
-def train(labelled: DataFrame, train_bytes: int = TRAIN_BYTES) -> SubwordModel:
-    """Fit on ``text`` and ``label`` (0 or 1) of a bounded sample: whole texts in hash order up to ``train_bytes``.
+def train(docs: DataFrame, labels: DataFrame, train_bytes: int = TRAIN_BYTES) -> SubwordModel:
+    """Fit on the ``text`` of ``docs`` and the ``label`` (0 or 1) that ``labels`` has for its ``doc_id``.
 
-    The sample's share is set from the total size, so every labelled text is as likely to be in it.  Copies of a
-    text with the same label count once: they would all be drawn together, beyond the bound.
+    Training reads a bounded sample: whole texts in hash order up to ``train_bytes``.  The sample's share is set from the
+    total size, so every labelled text is as likely to be in it.  Copies of a text with the same label count once: they
+    would all be drawn together, beyond the bound.  Labels meet fingerprints and lengths only; texts are fetched for the
+    sample alone.
     """
-    rows = labelled.where("label in (0, 1) and text is not null").select("text", F.col("label").cast("int").alias("label"))
-    sizes = rows.groupBy(F.xxhash64("text"), "label").agg(F.max(F.octet_length("text")).alias("size"))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(int(1_000_000 * min(1.0, train_bytes / max(total, 1))))
-    sample = rows.where(share).distinct().toPandas()
+    texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("print"), F.octet_length("text").alias("size"))
+    path = fresh_dir(docs.sparkSession, "labelled-texts")
+    (texts.join(labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label")), "doc_id")
+     .groupBy("print", "label").agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size")).write.parquet(path))
+    known = docs.sparkSession.read.parquet(path)
+    total = known.agg(F.sum("size")).first()[0] or 0
+    share = F.pmod("print", F.lit(1_000_000)) < F.lit(int(1_000_000 * min(1.0, train_bytes / max(total, 1))))
+    # Bounded by the sample's bytes.
+    sample = docs.join(F.broadcast(known.where(share).select("doc_id", "label")), "doc_id").select("text", "label").toPandas()
     sample = sample.sort_values(["text", "label"])
     return SubwordModel().fit(sample["text"].tolist(), sample["label"].to_numpy(np.int64))
 
@@ -202,6 +209,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
     labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
-    scored = score_toxicity(docs, train(docs.join(labels, "doc_id")))
+    scored = score_toxicity(docs, train(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

@@ -2,7 +2,7 @@ import re
 
 import numpy as np
 
-from cadenza.llm.quality import fit_accuracies, judge_quality, keep_good, measure
+from cadenza.llm.quality import fit_accuracies, fit_rules, judge_quality, keep_good, measure
 from tests.llm.cases import documents, odd_texts, prose
 
 
@@ -44,3 +44,33 @@ def test_keeps_prose_and_drops_junk(spark):
     judged = judge_quality(docs)
     assert judged.count() == docs.count()
     assert judge_quality(docs.limit(0)).count() == 0
+
+
+def test_texts_are_measured_once_for_the_fit(spark, monkeypatch):
+    plans, docs = [], documents(spark, odd_texts())
+
+    def spy(df, made=type(docs).toPandas):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return made(df)
+
+    monkeypatch.setattr(type(docs), "toPandas", spy)
+    fit_rules(docs)
+    assert len(plans) == 1 and plans[0].count("text_measures(") == 1
+
+
+def test_verdict_equals_the_posterior_of_each_text(spark):
+    texts = [prose(k, 60 + k) for k in range(40)] + [" ".join(w + "$" for w in prose(k, 90).split()) for k in range(8)] + odd_texts()
+    docs = documents(spark, texts + texts[:3])  # with repeated rows
+    share, accuracy = fit_rules(docs)
+    for r in judge_quality(docs).collect():
+        q, odds = r.quality, np.log(share / (1 - share))
+        words = max(q.n_words, 1)
+        votes = {"few_symbols": -1 if q.n_symbols > 0.1 * words else 1 if q.n_symbols < 0.02 * words else 0,
+                 "mostly_letters": -1 if q.letter_share < 0.8 else 1 if q.letter_share > 0.9 else 0,
+                 "few_lone_marks": -1 if q.n_lone_marks > 0.1 * words else 0,
+                 "usual_word_length": -1 if not 3 <= q.word_chars / words <= 12 else 0,
+                 "few_repeated_lines": -1 if q.n_dup_lines > 0.3 * q.n_lines else 0,
+                 "few_repeated_words": -1 if q.n_repeat_words > 0.4 * words else 0}
+        odds += sum(v * np.log(accuracy[k] / (1 - accuracy[k])) for k, v in votes.items())
+        failed = q.n_words < 50 or q.n_repeat_words > 0.5 * q.n_words
+        assert q.kept == (not failed and odds >= 0) and abs(q.probability - 1 / (1 + np.exp(-odds))) < 1e-9
