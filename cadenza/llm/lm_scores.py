@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.textio import read_table, text_chunks, word_prints
 
-#: The vocabulary has two to this number of word classes.
-CLASS_BITS = 20
+#: The vocabulary has two to this number of word classes in a small corpus, and one class for so many bytes in a larger one.
+CLASS_BITS, CLASS_BYTES = 20, 512
 #: What smoothing adds to the background's count of every possible bigram.
 ADDED = 0.5
 #: Bytes of text whose n-grams one range of hashes holds, about.
@@ -33,23 +33,27 @@ RANGE_BYTES = 16_000_000
 _ROWS = "range long, block long, grams binary, counts binary, wanted binary"
 
 
-def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def class_bits(size: int) -> int:
+    """The number of bits of a word's class in a corpus of ``size`` bytes; with two of them, a code has 63 bits at most."""
+    return min(31, max(CLASS_BITS, math.ceil(math.log2(max(size, 1) / CLASS_BYTES))))
+
+
+def ngrams(texts: list[str | None], bits: int = CLASS_BITS) -> tuple[np.ndarray, np.ndarray]:
     """Code and text of the bigram that ends at each word, then of the context of each word.
 
     A bigram's code is odd and holds the classes of both words; a context's is even.  The first word of a text
     follows a class 0 that stands for the beginning.
     """
     words, text = word_prints(texts)
-    word = words >> np.uint64(64 - CLASS_BITS)
+    word = words >> np.uint64(64 - bits)
     before = np.concatenate([word[:0], [np.uint64(0)], word[:-1]])[:len(word)]
     before[np.diff(text, prepend=-1) != 0] = 0
-    context = before << np.uint64(CLASS_BITS + 1)
+    context = before << np.uint64(bits + 1)
     return np.concatenate([context | word << np.uint64(1) | np.uint64(1), context]), np.concatenate([text, text])
 
 
-def scattered(codes: np.ndarray) -> np.ndarray:
-    """The codes spread evenly over all numbers of as many bits; different codes stay different."""
-    bits = 2 * CLASS_BITS + 1
+def scattered(codes: np.ndarray, bits: int) -> np.ndarray:
+    """Codes of ``bits`` bits spread evenly over all numbers of as many bits; different codes stay different."""
     for factor in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F):
         codes = codes * np.uint64(factor) & np.uint64((1 << bits) - 1)
         codes = codes ^ codes >> np.uint64(bits // 2)
@@ -71,21 +75,21 @@ def _table(rows: list[tuple]) -> pa.RecordBatch:
                                       ["range", "block", "grams", "counts", "wanted"])
 
 
-def count_ngrams(texts: DataFrame, ranges: int) -> DataFrame:
-    """For each chunk of ``texts``, how often its n-grams occur in all texts and in those of the target.
+def count_ngrams(texts: DataFrame, ranges: int, bits: int) -> DataFrame:
+    """For each chunk of ``texts``, how often its n-grams occur in the texts of other chunks and in those of the target.
 
     ``texts`` has ``doc_id``, ``text`` and ``target``.  Of a chunk (``block``), the row with a negative ``range``
     says which texts hold which n-gram; the others have the counts, in order of ``range`` and hash.
     """
-    shift = np.uint64(2 * CLASS_BITS + 1 - math.ceil(math.log2(max(ranges, 2))))
+    shift = np.uint64(2 * bits + 1 - math.ceil(math.log2(max(ranges, 2))))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
         for k, chunk in enumerate(text_chunks(batches)):
-            codes, text = ngrams(chunk.column("text").to_pylist())
+            codes, text = ngrams(chunk.column("text").to_pylist(), bits)
             target = chunk.column("target").to_numpy(zero_copy_only=False).astype(np.int64)
             codes, place = np.unique(codes, return_inverse=True)
-            hashes = scattered(codes)
+            hashes = scattered(codes, 2 * bits + 1)
             order = np.argsort(hashes)
             rank = np.empty(len(order), np.int64)
             rank[order] = np.arange(len(order))
@@ -113,8 +117,10 @@ def count_ngrams(texts: DataFrame, ranges: int) -> DataFrame:
         hashes = [np.cumsum(_unpack(x), dtype=np.uint64) for x in rows.column("grams").to_pylist()]
         _, place = np.unique(np.concatenate(hashes), return_inverse=True)
         cuts = np.cumsum([len(x) for x in hashes])[:-1]
-        sums = [np.split(np.bincount(place, np.concatenate([_unpack(x) for x in rows.column(c).to_pylist()]))[place], cuts)
-                for c in ("counts", "wanted")]
+        sums = []
+        for own in (np.concatenate([_unpack(x) for x in rows.column(c).to_pylist()]) for c in ("counts", "wanted")):
+            # Without its own count, a chunk gets zeros for the many n-grams that no other has; they take no room.
+            sums.append(np.split(np.bincount(place, own)[place] - own, cuts))
         return pa.Table.from_batches([_table([
             (part, block, None, _pack(n), _pack(m))
             for part, block, n, m in zip(rows.column("range").to_pylist(), rows.column("block").to_pylist(), *sums)])])
@@ -140,6 +146,7 @@ def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
     total, wanted = marked(sizes).agg(F.sum("size"), F.sum(F.when(F.col("target"), F.col("size")))).first()
     texts = marked(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     share = max((wanted or 0) / max(total or 0, 1), 1e-9)
+    bits = class_bits(total or 0)
     ranges = max((total or 0) // RANGE_BYTES, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def score(rows: pa.Table) -> pa.Table:
@@ -147,17 +154,19 @@ def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
         own = {k: v[0].values.to_numpy(zero_copy_only=False) for k, v in zip(*(lambda t: (t.column_names, t.columns))(
             pa.ipc.open_stream(rows.column("grams")[0].as_py()).read_all()))}
         text, times, holders = own["text"], own["times"].astype(float), own["holders"]
-        counts, wanted = (np.repeat(np.concatenate([np.zeros(0), *map(_unpack, rows.column(c).to_pylist()[1:])]), holders) for c in ("counts", "wanted"))
+        gram = np.repeat(np.arange(len(holders)), holders)
+        counts, wanted = ((np.concatenate([np.zeros(0), *map(_unpack, rows.column(c).to_pylist()[1:])]) + np.bincount(gram, here, len(holders)))[gram]
+                          for c, here in (("counts", times), ("wanted", times * own["target"][text])))
         is_bigram = np.repeat(np.unpackbits(own["is_bigram"], count=len(holders)).astype(bool), holders)
         # Both models add in proportion to their size; a context has as many possible bigrams as there are classes.
-        added = np.where(is_bigram, ADDED, ADDED * 2 ** CLASS_BITS)
+        added = np.where(is_bigram, ADDED, ADDED * 2 ** bits)
         gain = np.log(wanted - times * own["target"][text] + share * added) - np.log(counts - times + added)
         n = len(own["doc_id"])
         words = np.bincount(text, times * is_bigram, n)
         loss = np.bincount(text, times * np.where(is_bigram, -gain, gain), n) / np.maximum(words, 1)
         return pa.table({"doc_id": pa.array(own["doc_id"], pa.int64(), from_pandas=True), "lm_score": loss, "lm_tokens": words.astype(np.int64)})
 
-    return count_ngrams(texts, ranges).groupBy("block").applyInArrow(score, "doc_id long, lm_score double, lm_tokens long")
+    return count_ngrams(texts, ranges, bits).groupBy("block").applyInArrow(score, "doc_id long, lm_score double, lm_tokens long")
 
 
 def document_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
