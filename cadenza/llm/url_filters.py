@@ -1,11 +1,12 @@
 """Judge urls by allow and block rules on hosts and path prefixes.
 
 A rule fits its host and every subdomain, if the url's path starts with the rule's path; of all
-rules that fit, the longest wins.  Hosts are written with their labels reversed, so that
-``www.example.com/en/`` becomes ``com.example.www/en/`` and everything below a rule is one interval
-of sorted keys.  A url stands in the sweep once for each of its parent hosts, next to the rules of
-that host.  Going through the sorted keys, the sweep carries the stack of rules that were open
-when the last rule began, and each url takes the longest one whose interval it still lies in.
+rules that fit, the longest wins.  Hosts are written with their labels reversed and closed by dots, so that
+``www.example.com`` becomes ``com.example.www.`` and everything below a host is one interval of sorted keys.
+
+A range join by sorting finds the rules.  Urls and rules are sorted together, and a sweep carries the stack of
+nested rules that were open where the last rule began.  A url is in the intervals of those that its key still
+starts with.  The sweep goes over hosts first, then over the paths below each rule host that a url is in.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ PAGE_RULES = [
     ("net", "/fr/", "block"),
 ]
 
-#: Tasks that the urls of one host are dealt to; each gets a copy of the host's rules.
+#: Tasks that the urls of one host or top domain are dealt to; each gets a copy of its rules.
 SPREAD = 64
 
 
@@ -39,8 +40,32 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def reversed_host(host: Column) -> Column:
-    return F.array_join(F.reverse(F.split(host, r"\.")), ".")
+def host_key(host: Column) -> Column:
+    """The host's labels in reverse, each followed by a dot."""
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
+
+
+def _swept(urls: DataFrame, rules: DataFrame, within: str, at: str, spread: int) -> DataFrame:
+    """``urls`` with the ``stack`` of the last rule that begins at or before ``at``, among those of the same ``within``.
+
+    Urls of one ``within`` are dealt to ``spread`` tasks, which all go past its rules.
+    """
+    points = urls.withColumn("_share", F.pmod(F.xxhash64("host", "path"), F.lit(spread))).withColumn("_is_url", F.lit(1))
+    opened = rules.select(within, at, "stack", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long"))).alias("_share"),
+                          F.lit(0).alias("_is_url"))
+    sweep = (Window.partitionBy(within, "_share").orderBy(at, "_is_url")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (points.unionByName(opened, allowMissingColumns=True).withColumn("stack", F.last("stack", ignorenulls=True).over(sweep))
+            .where("_is_url = 1").drop("_share", "_is_url"))
+
+
+def open_hosts(rules: DataFrame) -> DataFrame:
+    """Each rule host's key with the stack of rule hosts that it is in, itself included, and its top domain."""
+    keys = rules.where("host is not null and path is not null").select(host_key(F.col("host")).alias("key")).distinct()
+    labels = F.split("key", r"\.")
+    outer = F.transform(F.sequence(F.lit(1), F.size(labels) - 1), lambda k: F.concat(F.array_join(F.slice(labels, F.lit(1), k), "."), F.lit(".")))
+    return (keys.select("key", F.explode(outer).alias("root")).join(keys.withColumnRenamed("key", "root"), "root")
+            .groupBy("key").agg(F.collect_list("root").alias("stack")).withColumn("top", F.substring_index("key", ".", 1)))
 
 
 def open_rules(rules: DataFrame) -> DataFrame:
@@ -51,7 +76,7 @@ def open_rules(rules: DataFrame) -> DataFrame:
     """
     own = (rules.where("host is not null and path is not null")
            .groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
-           .withColumn("root", reversed_host(F.col("host"))))
+           .withColumn("root", host_key(F.col("host"))))
     outer = own.select("root", F.col("path").alias("prefix"),
                        F.struct(F.length(F.concat("host", "path")).alias("size"), "path",
                                 F.concat("host", "path").alias("rule"), "verdict").alias("open"))
@@ -70,22 +95,12 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow", spread
     kept = [c for c in urls.columns if c.lower() not in {"host", "path", "rule", "verdict"}]
     rows = urls.select(*kept, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     places = rows.select("host", "path").distinct()
-    labels = F.reverse(F.split("host", r"\."))
-    points = places.select(
-        "host", "path", F.explode(F.transform(F.sequence(F.lit(1), F.size(labels)),
-                                              lambda k: F.array_join(F.slice(labels, F.lit(1), k), "."))).alias("root"))
-    points = points.select("root", F.pmod(F.xxhash64("host", "path"), F.lit(spread)).alias("share"),
-                           F.col("path").alias("at"), F.lit(1).alias("is_url"), "host", "path",
-                           F.lit(None).cast("array<struct<size:int,path:string,rule:string,verdict:string>>").alias("stack"))
-    opened = open_rules(rules).select(
-        "root", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long"))).alias("share"),
-        F.col("path").alias("at"), F.lit(0).alias("is_url"), F.lit(None).cast("string").alias("host"),
-        F.lit(None).cast("string").alias("path"), "stack")
-    sweep = (Window.partitionBy("root", "share").orderBy("at", "is_url")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    swept = points.unionByName(opened).withColumn("stack", F.last("stack", ignorenulls=True).over(sweep))
+    key = host_key(F.col("host"))
+    hosts = _swept(places.withColumn("key", key).withColumn("top", F.substring_index("key", ".", 1)), open_hosts(rules), "top", "key", spread)
+    inside = hosts.select("host", "path", F.explode(F.filter("stack", lambda root: F.startswith(F.col("key"), root))).alias("root"))
+    swept = _swept(inside.withColumn("at", F.col("path")), open_rules(rules).withColumnRenamed("path", "at"), "root", "at", spread)
     still_open = F.filter("stack", lambda r: F.startswith(F.col("path"), r["path"]))
-    best = (swept.where("is_url = 1").select("host", "path", F.array_max(still_open).alias("best"))
+    best = (swept.select("host", "path", F.array_max(still_open).alias("best"))
             .where("best is not null").groupBy("host", "path").agg(F.max("best").alias("best")))
     return (rows.join(best, ["host", "path"], "left")
             .select(*kept, "host", "path", F.col("best.rule").alias("rule"),

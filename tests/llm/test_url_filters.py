@@ -40,3 +40,12 @@ def test_no_python_on_the_executors(spark):
     urls = spark.createDataFrame([("http://a.com/",)], "url string")
     plan = judge_urls(urls, spark.createDataFrame(PAGE_RULES, RULES))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_hosts_of_very_many_labels(spark):
+    long = "a." * 100_000 + "example.com"
+    rules = [*PAGE_RULES, ("a.a.a.example.com", "/en/x", "allow"), ("a.a.b.example.com", "", "block"), ("", "/", "block"), ("com.", "", "block")]
+    urls = [f"http://{long}/en/", f"http://{long}/en/x/y", f"http://b.{long}", "http://a.com./", "http:///", "http://a.b.example.com/", "http://.com/"]
+    got = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), spark.createDataFrame(rules, RULES)).collect()
+    assert sorted((r.url, r.host, r.path, r.rule or "", r.verdict) for r in got) == sorted(
+        (u, *[x or "" for x in expected(u, rules)]) for u in urls)
