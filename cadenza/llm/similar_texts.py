@@ -8,8 +8,9 @@ Two texts are linked if their sets of n-grams (shingles) are similar enough; a g
 3. Shingles are ordered by frequency, rare ones first.  Similar sets share a given number of shingles near
    the beginning, in a prefix.  Rare shingles of the prefix are index keys by themselves.  For frequent ones
    the prefix is extended until similar sets must share two of one class in it, and pairs of a class are the keys.
-4. Sets that share keys form families, and within a family the sets are compared exactly, block by block.
-   Only the links that join parts not yet joined are kept, never all pairs.
+4. Sets that share keys form families, and within a family the sets are compared exactly.  Only the links that
+   join parts not yet joined are kept, never all pairs.  A large family is first compared with a few of its own
+   sets.  That joins most copies of one text, and only sets outside the largest group then meet all others, block by block.
 
 Shingles are 48-bit fingerprints, sent packed: all of a chunk of texts for one range of fingerprints is one row.
 """
@@ -17,13 +18,13 @@ Shingles are 48-bit fingerprints, sent packed: all of a chunk of texts for one r
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.components import components, stored
@@ -33,8 +34,8 @@ from cadenza.llm.textio import mix, read_table, spread, text_chunks, word_prints
 RANGE_BYTES = 16_000_000
 #: Texts that a rare shingle occurs in at most.
 RARE = 16
-#: Sets in a block of a family.
-BLOCK = 500
+#: Sets in a block of a family, and sets that all of a larger family are first compared with.
+BLOCK, SAMPLES = 500, 16
 
 _BITS, _SHARED = 48, 0xFFFF
 _LOW = np.uint64((1 << _BITS) - 1)
@@ -226,6 +227,31 @@ def compare(ids: list[int], sizes: np.ndarray, tokens: list[np.ndarray], side: n
     return links
 
 
+def _large_families(members: DataFrame, linked: Callable[..., DataFrame]) -> DataFrame:
+    """Links that join all similar sets of families of more than a block."""
+    def dealt(sets: DataFrame, size: str, name: str) -> DataFrame:
+        return sets.withColumn(name, F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(size) / BLOCK)))
+
+    def to_all(sets: DataFrame, size: str, name: str) -> DataFrame:
+        return sets.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(size) / BLOCK) - 1)))
+
+    members = stored(members, "large-families")
+    order = Window.partitionBy("component").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")
+    some = members.withColumn("order", F.row_number().over(order)).where(F.col("order") <= SAMPLES).drop("order")
+    first = stored(linked(to_all(some, "size", "part").withColumn("side", F.lit(0)).unionByName(
+        dealt(members, "size", "part").withColumn("side", F.lit(1))), "part"), "first-links")
+
+    groups = components(first)
+    grouped = (members.join(groups.select("node", F.col("component").alias("group")), F.col("doc_id") == F.col("node"), "left")
+               .withColumn("group", F.coalesce("group", "doc_id")))
+    counts = grouped.groupBy("component", "group").agg(F.count(F.lit(1)).alias("n"))
+    main = counts.groupBy("component").agg(F.max_by("group", F.struct("n", "group")).alias("main"), (F.sum("n") - F.max("n")).alias("rest"))
+    # Sets of the largest group are joined already; each of the others meets every set of the family.
+    open_ones = stored(grouped.join(main.where("rest > 0"), "component"), "open-families")
+    rest = to_all(dealt(open_ones.where(F.col("group") != F.col("main")), "rest", "low"), "size", "high").withColumn("side", F.lit(0))
+    return first.unionByName(linked(rest.unionByName(to_all(dealt(open_ones, "size", "high"), "rest", "low").withColumn("side", F.lit(1))), "low", "high"))
+
+
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the least doc_id of its group) of every row of ``docs``.
 
@@ -252,18 +278,21 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     index = stored(one.select("doc_id", "n_shingles", "tokens").mapInArrow(keys, "key long, doc_id long"), "prefix-keys")
     heads = index.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("other")).where("head < other")
     families = stored(components(index.join(heads, "key").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))), "families")
-    parts = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
-    members = one.join(families, one["doc_id"] == families["node"]).join(parts, "component").withColumn(
-        "part", F.pmod(F.xxhash64("doc_id"), "parts"))
-    placed = members.select("component", "doc_id", "n_shingles", "tokens", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("with"))
-    placed = placed.withColumns({"low": F.least("part", "with"), "high": F.greatest("part", "with")})
+    sizes = stored(families.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "family-sizes")
+    members = one.join(families, one["doc_id"] == families["node"]).join(sizes, "component").select("component", "doc_id", "n_shingles", "tokens", "size")
 
     def links(rows: pa.Table) -> pa.Table:
         tokens = [x.values.to_numpy() for x in rows.column("tokens")]
-        found = compare(rows.column("doc_id").to_pylist(), rows.column("n_shingles").to_numpy(), tokens, rows.column("part").to_numpy(), percent)
+        found = compare(rows.column("doc_id").to_pylist(), rows.column("n_shingles").to_numpy(), tokens, rows.column("side").to_numpy(), percent)
         return pa.Table.from_batches([_batch({"a": pa.int64(), "b": pa.int64()}, found)])
 
-    groups = components(placed.groupBy("component", "low", "high").applyInArrow(links, "a long, b long"))
+    def linked(sets: DataFrame, *place: str) -> DataFrame:
+        return sets.select("component", "doc_id", "n_shingles", "tokens", "side", *place).groupBy("component", *place).applyInArrow(links, "a long, b long")
+
+    edges = linked(members.where(F.col("size") <= BLOCK).withColumn("side", F.lit(0)))
+    if sizes.where(F.col("size") > BLOCK).limit(1).count():
+        edges = edges.unionByName(_large_families(members.where(F.col("size") > BLOCK), linked))
+    groups = components(edges)
     joined = one.where("copies > 1").select("doc_id", "n_shingles", "print").unionByName(
         one.join(groups.where("node != component"), one["doc_id"] == F.col("node"), "left_semi").select("doc_id", "n_shingles", "print")).distinct()
     labels = joined.join(groups, joined["doc_id"] == groups["node"], "left").select(

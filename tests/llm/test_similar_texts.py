@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from cadenza.llm import similar_texts
 from cadenza.llm.components import components
 from cadenza.llm.similar_texts import keep_one_of_each, similar_groups
 from tests.llm.cases import documents, odd_texts, prose
@@ -46,6 +47,14 @@ def test_equals_comparing_all_pairs(spark, n, percent):
     assert got == expected(texts, n, percent)
 
 
+def test_large_families_equal_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "BLOCK", 20)
+    monkeypatch.setattr(similar_texts, "SAMPLES", 2)
+    texts = near_copies(7, 150, 6) + near_copies(8, 60, 16) + near_copies(9, 30, 0) + odd_texts()
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(documents(spark, texts).repartition(3)).collect()}
+    assert got == expected(texts, 5, 80)
+
+
 def test_keeps_one_row_of_each_group(spark):
     docs = documents(spark, [prose(1, 80), None, prose(1, 80), "", prose(2, 80), prose(2, 80) + " more"])
     kept = keep_one_of_each(docs)
