@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.textio import read_table, text_chunks, word_prints
+from cadenza.operators.joins import keys_for_join
 
 #: The vocabulary has two to this number of word classes in a small corpus, and one class for so many bytes in a larger one.
 CLASS_BITS, CLASS_BYTES = 20, 512
@@ -136,7 +137,8 @@ def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
     uniform.  Other columns are left out.  ``docs`` should come from a table, so that a repeated task finds the
     same rows.
     """
-    wanted_ids = target.select(F.col("doc_id").alias("wanted_id")).distinct()
+    # Up to a checked number, the ids go to the texts; only beyond it are texts shuffled to meet them.
+    wanted_ids = keys_for_join(target.select(F.col("doc_id").alias("wanted_id")).distinct())
 
     def marked(rows: DataFrame) -> DataFrame:
         return rows.join(wanted_ids, rows["doc_id"] == F.col("wanted_id"), "left").withColumn("target", F.col("wanted_id").isNotNull())
