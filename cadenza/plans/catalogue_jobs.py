@@ -1,4 +1,4 @@
-"""Jobs over the stored catalogue that write tables: history, clean tags, a normalised copy, year estimates.
+"""Jobs over the stored catalogue: history, clean tags and artists, a normalised copy, year estimates, the order of genres.
 
 Each function takes a SparkSession and the folder that holds the catalogue tables, writes into a fresh folder under the
 session's shared folder and returns the written result.
@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators import catalogue, ingest, similar_artists, spellings, year_estimates
+from cadenza.operators import catalogue, ingest, same_artists, similar_artists, spellings, tag_sound, tag_tree, year_estimates
 from cadenza.session import fresh_dir
 from cadenza.sources import tables, writers
 
@@ -64,3 +64,21 @@ def ledger_catalogue_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 def same_song_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """Tracks whose song the same artist has under several track ids, and the one that stands for it."""
     return catalogue.same_songs(tables.songs(spark, folder))
+
+
+def merged_artists(spark: SparkSession, folder: str) -> DataFrame:
+    """Every artist id and the one that stands for its artist; the catalogue is written with these ids."""
+    songs, out = tables.songs(spark, folder), fresh_dir(spark, "merged-artists")
+    found = writers.stored(same_artists.main_artists(songs), f"{out}/artists")
+    same_artists.with_main_artists(songs, found).write.parquet(f"{out}/catalogue")
+    return found
+
+
+def tag_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre tags as a tree from broad to narrow, to roll rare tags up into main genres."""
+    return tag_tree.tag_tree(tables.songs(spark, folder))
+
+
+def genre_sound(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the tracks of each genre tag are newer, longer, louder or faster than all others, by rank."""
+    return tag_sound.tag_sound(tables.songs(spark, folder))

@@ -12,7 +12,8 @@ Run from the command line::
     python -m cadenza.plans.corpus_jobs <job> <corpus-root> <output-folder>
 
 where <job> is ``ingest``, ``incremental`` (repeatable: ingests only new or
-changed files), ``stream`` (repeatable, checkpointed) or one of the analyses
+changed files), ``stream`` (repeatable, checkpointed), ``pack`` (all track files in few
+large ones) or one of the analyses
 ``track_details``, ``positional_track_details`` (reads seven fields by slot), ``artist_features``, ``duration_summary``,
 ``tag_cooccurrence``, ``yearly_correlation``, ``year_regression``.
 """
@@ -30,7 +31,7 @@ from cadenza.operators import features, ingest, regression, stats
 from cadenza.plans.catalogue_reports import top_pairs_from_songs
 from cadenza.schema import CORRELATION_MEASURES, LEDGER_SCHEMA, TRACK_DETAIL_COLUMNS
 from cadenza.session import build_session, fresh_dir
-from cadenza.sources import decode, slots, tables, writers
+from cadenza.sources import decode, packs, slots, tables, writers
 from cadenza.sources.files import list_corpus, scan_track_files, stream_corpus
 from cadenza.sources.parted import create_parted, read_parted
 from cadenza.streaming import ingest_stream
@@ -196,6 +197,11 @@ def year_regression_job(files: DataFrame, output: str) -> DataFrame:
     return spark.read.parquet(f"{output}/predictions").select("year", "prediction")
 
 
+def pack_job(files: DataFrame, output: str) -> DataFrame:
+    """All track files, their bytes unchanged, in few large files; returns the checked index of what was packed."""
+    return packs.checked_index(files.sparkSession, output, packs.write_packs(files, output))
+
+
 def _run_job(job, spark: SparkSession, folder: str, name: str) -> DataFrame:
     return job(tables.track_files(spark, folder), fresh_dir(spark, name))
 
@@ -235,6 +241,11 @@ def year_regression_report(spark: SparkSession, folder: str) -> DataFrame:
     return _run_job(year_regression_job, spark, folder, "year-regression")
 
 
+def packed_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each track file went when the corpus was packed, with its length and digest as read back."""
+    return _run_job(pack_job, spark, folder, "packed-corpus")
+
+
 # Deliveries and incremental ingest ---------------------------------------
 
 def delivery_duplicate_tracks(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,6 +325,7 @@ JOBS = {
     "tag_cooccurrence": tag_cooccurrence_job,
     "yearly_correlation": yearly_correlation_job,
     "year_regression": year_regression_job,
+    "pack": pack_job,
 }
 
 
