@@ -17,8 +17,6 @@ from cadenza.sources.writers import stored
 PACK_BYTES = 128 * 1024 * 1024
 #: Groups in which files are laid out at the same time.
 GROUPS = 1024
-#: Packs that one task writes, about.
-PACKS_PER_TASK = 16
 
 _PACKED = "path string, modification_time timestamp, content binary, sha256 string, pack long"
 
@@ -47,13 +45,18 @@ def pack_numbers(listing: DataFrame, pack_bytes: int = PACK_BYTES) -> DataFrame:
 
 
 def write_packs(files: DataFrame, folder: str, pack_bytes: int = PACK_BYTES) -> int:
-    """Pack all track files, empty and undecodable ones included, into ``folder``; returns their number."""
+    """Pack all track files, empty and undecodable ones included, into ``folder``; returns their number.
+
+    Each pack has a task of its own, which thus never sorts more than one pack's bytes.
+    """
     chosen = files.where(qualifies())
     plan = stored(pack_numbers(chosen.select("path", "length"), pack_bytes), f"{folder}/plan")
-    size = plan.agg(F.count(F.lit(1)).alias("files"), F.count_distinct("pack").alias("packs")).first()
-    tasks = size["packs"] // PACKS_PER_TASK + 1
+    single, number = F.col("pack") % 2 == 1, F.shiftright("pack", 1)
+    size = plan.agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.max(F.when(~single, number)) + 1, F.lit(0)).alias("shared"),
+                    F.count_if(single).alias("singles")).first()
+    task = F.when(single, size["shared"] + number).otherwise(number).cast("int")
     (chosen.select("path", "modification_time", "content", F.sha2("content", 256).alias("sha256")).join(keys_for_join(plan), "path")
-     .repartition(tasks, "pack").write.partitionBy("pack").option("maxRecordsPerFile", 0).parquet(f"{folder}/packs"))
+     .repartitionById(max(size["shared"] + size["singles"], 1), task).write.partitionBy("pack").option("maxRecordsPerFile", 0).parquet(f"{folder}/packs"))
     return size["files"]
 
 

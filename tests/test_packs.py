@@ -49,6 +49,15 @@ def test_each_pack_is_one_file(spark, tmp_path):
     assert len(glob.glob(f"{tmp_path}/packs/pack=*/*.parquet")) == index.select("pack").distinct().count() > 8
 
 
+def test_each_pack_has_its_own_task(spark, tmp_path):
+    # Files of over 100 bytes are packs of their own.
+    contents = {f"{i}.h5": bytes([i]) * (i * 2) for i in range(70)}
+    packs.write_packs(listing(spark, contents), str(tmp_path), pack_bytes=200)
+    written = glob.glob(f"{tmp_path}/packs/pack=*/*.parquet")
+    tasks = {f.rsplit("/", 1)[-1].split("-")[1] for f in written}
+    assert len(tasks) == len(written) > 40
+
+
 def test_lost_or_changed_files_are_noticed(spark, tmp_path):
     n = packs.write_packs(listing(spark, {"a.h5": b"1", "b.h5": b""}), str(tmp_path / "lost"))
     with pytest.raises(ValueError, match="3 files"):
