@@ -51,16 +51,19 @@ def tag_sound(songs: DataFrame) -> DataFrame:
     work = fresh_dir(songs.sparkSession, "tag-sound")
     current = latest_versions(songs.select("track_id", "ingested_at", "artist_terms", *MEASURES))
     tags = F.array_compact(F.array_distinct("artist_terms")).alias("terms")
-    tracks = stored(current.select(tags, *[_value(m).alias(m) for m in MEASURES]), f"{work}/tracks")
+    tracks = stored(current.select(tags, *[_value(m).alias(m) for m in MEASURES]).withColumn("track", F.monotonically_increasing_id()), f"{work}/tracks")
     measured = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES]))
     ranks, totals = doubled_ranks(tracks.select(measured).where("value is not null"), work)
 
-    tagged = tracks.where(F.size("terms") > 0).select("terms", measured)
-    ranked = tagged.join(ranks, ["measure", "value"]).select("terms", "measure", "rank2")
-    # Tracks without a value keep their tags in the report.
-    unranked = tagged.where("value is null").select("terms", "measure", F.lit(None).cast("long").alias("rank2"))
-    sums = (ranked.unionByName(unranked).select(F.explode("terms").alias("term"), "measure", "rank2").groupBy("term", "measure")
-            .agg(F.count("rank2").alias("tracks"), F.sum(F.col("rank2").cast("decimal(20,0)")).alias("ranks2")))
+    # Tags are many bytes, so only numbers meet the ranks, and the tags join them once for all measures.
+    tagged = tracks.where(F.size("terms") > 0)
+    ranked = (tagged.select("track", measured).where("value is not null").join(ranks, ["measure", "value"])
+              .groupBy("track").agg(*[F.max(F.when(F.col("measure") == m, F.col("rank2"))).alias(m) for m in MEASURES]))
+    # Tracks without any value keep their tags in the report.
+    by_term = (tagged.select("track", "terms").join(ranked, "track", "left").select(F.explode("terms").alias("term"), *MEASURES).groupBy("term")
+               .agg(*[F.struct(F.lit(m).alias("measure"), F.count(m).alias("tracks"), F.sum(F.col(m).cast("decimal(20,0)")).alias("ranks2")).alias(m)
+                      for m in MEASURES]))
+    sums = by_term.select("term", F.inline(F.array(*MEASURES)))
     n = F.col("tracks").cast("decimal(18,0)")
     greater = (F.col("ranks2") - n * (n + 1)).cast("double")  # twice the number of pairs
     return (sums.join(F.broadcast(totals), "measure", "left")

@@ -123,3 +123,13 @@ def test_sound_of_odd_values(spark):
     same_sound(found, sound([dict(zip(names, r)) for r in rows[:4]]))
     assert found["x", "loudness"].higher == 0.25 and found["none", "year"].higher is None
     assert tag_sound.tag_sound(table.limit(0)).count() == 0
+
+
+def test_only_numbers_are_looked_up_among_the_ranks(spark, capsys):
+    rows = [("a", ["x"], 2000, 1.0, -1.0, 90.0)]
+    table = spark.createDataFrame(rows, "track_id string, artist_terms array<string>, year int, duration double, loudness double, tempo double")
+    tag_sound.tag_sound(table.withColumn("ingested_at", F.timestamp_seconds(F.lit(1)))).explain("formatted")
+    lines = capsys.readouterr().out.splitlines()
+    assert any("terms#" in line for line in lines) and any("value#" in line for line in lines)
+    # Rows with a value to look up hold no tags.
+    assert not any("terms#" in line and " value#" in line for line in lines)
