@@ -1,50 +1,124 @@
 """The artists whose tag sets are most alike, exactly.
 
-Comparing every artist with every other is out of the question, and common tags join almost all of them.  So
-the search starts with a high similarity and lowers it only for artists that have too few matches so far.
+The common tags join almost all artists, and the tenth best match of most is only half alike.  No index thus leaves out
+many pairs, so every tag set is compared with every other, as cheaply as possible: the most common tags of a set are the
+bits of a few numbers, and the rare ones are looked up.
 
-Two sets that are alike to a degree ``t`` share one of the first tags of both, sorted from the rarest to the most
-common: all but a share ``t`` of each set counts.  At a high ``t`` these are rare tags, which few artists carry.  A
-pair is met at its first shared tag only, so no pair is listed twice.
+The sets are dealt out in groups.  One task holds a group and reads all artists once, in the order of their ids, keeping
+the best of each set so far.  Neither a task nor the driver ever holds all sets.
 
 Artists with equal tag sets are searched as one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.operators.cooccurrence import artist_terms
 from cadenza.session import fresh_dir
 from cadenza.sources.writers import stored
 
-#: Similarities that the search goes through.
-STEPS = (0.6, 0.4, 0.2, 0.0)
-
-
-def _first_tags(step: float) -> Column:
-    """Of a sorted tag set, the tags that two sets at least ``step`` alike must share one of, with their places."""
-    # The small number keeps rounding from cutting a tag off.
-    return F.posexplode(F.slice("tags", 1, (F.size("tags") - F.ceil(F.size("tags") * step - 1e-9) + 1).cast("int")))
-
-
-def _alike(sets: DataFrame, wanted: DataFrame, step: float) -> DataFrame:
-    """``set, other, shared, similarity`` of the sets that are at least ``step`` alike to the wanted ones."""
-    # Sets are few bytes but much work, so they are dealt out by count and not by size.
-    tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    one = wanted.repartition(tasks, "set").select("set", F.col("tags").alias("a"), _first_tags(step).alias("i", "tag"))
-    two = sets.select(F.col("set").alias("other"), F.col("tags").alias("b"), _first_tags(step).alias("j", "tag"))
-    size_a, size_b = F.size("a"), F.size("b")
-    # What can still be shared from here on must be enough.
-    reach = F.least(size_a - F.col("i"), size_b - F.col("j"))
-    near = one.join(two, "tag").where((F.col("set") != F.col("other")) & (reach >= (size_a + size_b) * (step / (1 + step)) - 1e-9))
-    # As a generator, the costly step runs once and only for pairs that passed the filter.
-    common = near.select("set", "other", "tag", (size_a + size_b).alias("both"), F.explode(F.array(F.array_intersect("a", "b"))).alias("common"))
-    shared = F.size("common")
-    return (common.where(F.get("common", F.lit(0)) == F.col("tag"))
-            .select("set", "other", shared.cast("long").alias("shared"), (shared / (F.col("both") - shared)).alias("similarity"))
-            .where(F.col("similarity") >= step))
+#: Numbers of 64 bits that hold a set's common tags.
+WORDS = 2
+#: Sets in a group, about: at most, and at least if there are enough tasks.
+MOST, LEAST = 16_384, 1_024
+#: Sets that are compared with a batch of artists at once.
+ROWS = 16
+
+# The comparison is sent to the tasks whole, so that executors need not have the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_FOUND = "set long, member long, shared long, similarity double"
+
+
+def _columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers, common tags as bits, sizes, and the rare tags with the rows they belong to."""
+    rare = batch.column("rare")
+    rows = np.repeat(np.arange(batch.num_rows), np.diff(rare.offsets.to_numpy()))
+    bits = np.stack([batch.column(f"word{w}").to_numpy().view(np.uint64) for w in range(WORDS)])
+    return batch.column("number").to_numpy(), bits, batch.column("size").to_numpy(), rare.flatten().to_numpy(), rows
+
+
+class _Best:
+    """The ``k`` best matches so far of a group of sets; of equally good ones the first stay."""
+
+    def __init__(self, parts: list[tuple], k: int):
+        starts = np.cumsum([0, *(len(p[0]) for p in parts)])
+        self.sets, self.sizes = (np.concatenate([p[i] for p in parts]) for i in (0, 2))
+        self.bits = np.concatenate([p[1] for p in parts], axis=1)
+        tags, rows = np.concatenate([p[3] for p in parts]), np.concatenate([p[4] + s for p, s in zip(parts, starts)])
+        order = np.argsort(tags, kind="stable")
+        self.tags, self.rows = tags[order], rows[order]
+        self.similarity = np.zeros((len(self.sets), k))
+        self.member, self.shared = (np.zeros((len(self.sets), k), np.int64) for _ in range(2))
+
+    def _rare(self, tags: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every rare tag that a set shares with an artist, as row and column, in the order of rows."""
+        first = np.searchsorted(self.tags, tags)
+        n = np.searchsorted(self.tags, tags, "right") - first
+        rows = self.rows[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        order = np.argsort(rows.astype(np.uint16), kind="stable")
+        return rows[order], np.repeat(columns, n)[order]
+
+    def add(self, number: np.ndarray, bits: np.ndarray, sizes: np.ndarray, tags: np.ndarray, columns: np.ndarray) -> None:
+        rare_rows, rare_columns = self._rare(tags, columns)
+        kinds, kind = np.unique(sizes, return_inverse=True)
+        for at in range(0, len(self.sets), ROWS):
+            rows = slice(at, at + ROWS)
+            shared = np.zeros((len(self.sets[rows]), len(sizes)), np.uint16)
+            for own, other in zip(self.bits, bits):
+                shared += np.bitwise_count(own[rows, None] & other)
+            a, b = np.searchsorted(rare_rows, (at, at + ROWS))
+            np.add.at(shared, (rare_rows[a:b] - at, rare_columns[a:b]), 1)
+            # What must be shared to be more alike than the last of the best; the small number is far below any true difference.
+            last = self.similarity[rows, -1:]
+            least = np.floor(last / (1 + last) * (self.sizes[rows, None] + kinds) + 1e-7).astype(np.uint16)
+            row, column = np.divmod(np.flatnonzero(shared > np.take(least, kind, axis=1, mode="clip")), len(sizes))
+            if len(row):
+                self._merge(at, row, column, shared[row, column].astype(np.int64), number, sizes)
+
+    def _merge(self, at: int, row: np.ndarray, column: np.ndarray, shared: np.ndarray, number: np.ndarray, sizes: np.ndarray) -> None:
+        changed, k = np.unique(row), self.similarity.shape[1]
+        similarity = shared / (self.sizes[at + row] + sizes[column] - shared)
+        rows = np.concatenate([np.repeat(changed, k), row])
+        new = [np.concatenate([old[at + changed].ravel(), x])
+               for old, x in ((self.similarity, similarity), (self.member, number[column]), (self.shared, shared))]
+        order = np.lexsort((-new[0], rows))  # keeps the order of equals
+        first = np.searchsorted(rows[order], changed)
+        kept = order[first[:, None] + np.arange(k)]
+        for old, x in zip((self.similarity, self.member, self.shared), new):
+            old[at + changed] = x[kept]
+
+    def found(self) -> pa.RecordBatch:
+        row, place = np.nonzero(self.shared)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (self.sets[row], self.member[row, place], self.shared[row, place], self.similarity[row, place])],
+                                          ["set", "member", "shared", "similarity"])
+
+
+def _search(k: int):
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task gets the sets of its group first, then all artists in the order of their ids."""
+        parts, best, seen = [], None, 0
+        for batch in batches:
+            sets = int(np.count_nonzero(batch.column("wanted").to_numpy(zero_copy_only=False)))
+            if sets:
+                parts.append(_columns(batch.slice(0, sets)))
+            while sets < batch.num_rows:
+                best = best or _Best(parts, k)
+                # Short steps at first: until good matches are known, most artists would be sorted in.
+                step = batch.slice(sets, max(64, 4 * seen))
+                best.add(*_columns(step))
+                sets, seen = sets + step.num_rows, seen + step.num_rows
+        if best:
+            yield best.found()
+    return search
 
 
 def similar_artists(songs: DataFrame, k: int = 10) -> DataFrame:
@@ -56,33 +130,34 @@ def similar_artists(songs: DataFrame, k: int = 10) -> DataFrame:
     spark = songs.sparkSession
     work = fresh_dir(spark, "similar-artists")
     carried = stored(artist_terms(songs), f"{work}/carried")
-    # Sorting by frequency spreads increasing numbers over the tags.
-    tags = stored(carried.groupBy("term").count().orderBy("count", "term").select("term", F.monotonically_increasing_id().alias("tag")), f"{work}/tags")
-    artists = stored(carried.join(tags, "term").groupBy("artist_id").agg(F.sort_array(F.collect_list("tag")).alias("tags")), f"{work}/artists")
+    counts = carried.groupBy("term").count()
+    tags = stored(counts.select("term", "count", F.monotonically_increasing_id().alias("tag")), f"{work}/tags")
+    common = tags.orderBy(F.desc("count"), "term").limit(64 * WORDS)
+    bits = common.select("tag", (F.row_number().over(Window.orderBy(F.desc("count"), "term")) - 1).alias("bit"))  # a few rows
+    tags = stored(tags.join(F.broadcast(bits), "tag", "left").select("term", "tag", "bit"), f"{work}/bits")
+    words = [F.coalesce(F.bit_or(F.when(F.floor(F.col("bit") / 64) == w, F.expr("shiftleft(1L, bit % 64)"))), F.lit(0).cast("long")).alias(f"word{w}")
+             for w in range(WORDS)]
+    rare = F.sort_array(F.collect_list(F.when(F.col("bit").isNull(), F.col("tag")))).alias("rare")
+    artists = stored(carried.join(tags, "term").groupBy("artist_id").agg(*words, rare, F.count(F.lit(1)).alias("size")), f"{work}/artists")
+
     # Of equal sets, no artist needs more than the k + 1 smallest ids.
-    place = F.row_number().over(Window.partitionBy("tags").orderBy("artist_id"))
-    sets = stored(artists.withColumn("place", place).where(F.col("place") <= k + 1).groupBy("tags")
-                  .agg(F.sort_array(F.collect_list("artist_id")).alias("ids")).withColumn("set", F.monotonically_increasing_id()), f"{work}/sets")
-
-    members = sets.select(F.col("set").alias("other"), F.explode("ids").alias("id"))
-    best = Window.partitionBy("set").orderBy(F.desc("similarity"), "id")
-    left, found = sets.where(F.size("ids") <= k), None
-    for n, step in enumerate(STEPS):
-        near = (_alike(sets, left, step).join(members, "other").withColumn("place", F.row_number().over(best))
-                .where(F.col("place") <= k).groupBy("set").agg(F.collect_list(F.struct("similarity", "id", "shared")).alias("near")))
-        near = stored(left.join(near, "set", "left").withColumn("enough", F.lit(step == 0) | (F.size("ids") - 1 + F.coalesce(F.size("near"), F.lit(0)) >= k)),
-                      f"{work}/step-{n}")
-        done = near.where("enough").select("set", "near")
-        found = done if found is None else found.unionByName(done)
-        left = near.where("not enough").select("tags", "ids", "set")
-        if not left.limit(1).count():
-            break
-
-    own = F.transform("ids", lambda x: F.struct(F.lit(1.0).alias("similarity"), x.alias("id"), F.size("tags").cast("long").alias("shared")))
-    ranked = F.array_sort(F.concat(own, F.coalesce("near", F.array().cast("array<struct<similarity: double, id: string, shared: bigint>>"))),
-                          lambda x, y: F.when(x["similarity"] != y["similarity"], F.when(x["similarity"] > y["similarity"], -1).otherwise(1))
-                          .otherwise(F.when(x["id"] < y["id"], -1).when(x["id"] > y["id"], 1).otherwise(0)))
-    lists = sets.join(found, "set", "left").select("tags", ranked.alias("near"))
+    same = [*(f"word{w}" for w in range(WORDS)), "rare", "size"]
+    place = F.row_number().over(Window.partitionBy(*same).orderBy("artist_id"))
+    members = stored(artists.withColumn("place", place).where(F.col("place") <= k + 1).orderBy("artist_id")
+                     .withColumn("number", F.monotonically_increasing_id()), f"{work}/members")
+    sets = members.where("place = 1")  # a set has the number of its first artist
+    n = sets.count()
+    groups = max(-(-n // MOST), min(3 * spark.sparkContext.defaultParallelism, -(-n // LEAST)), 1)
+    group = F.pmod(F.xxhash64("number"), F.lit(groups)).cast("int")
+    dealt = (sets.select(group.alias("group"), F.lit(True).alias("wanted"), "number", *same)
+             .unionByName(members.select(F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), F.lit(False).alias("wanted"), "number", *same)))
+    found = stored(dealt.repartitionById(groups, F.col("group")).sortWithinPartitions(F.desc("wanted"), "number").mapInArrow(_search(k + 1), _FOUND),
+                   f"{work}/found")
+
+    # Every set has its own artists among its best, so each artist leaves itself out.  Joins are merged: these tables grow with the catalogue.
+    near = (found.join(members.select(F.col("number").alias("member"), F.col("artist_id").alias("id")).hint("merge"), "member").groupBy("set")
+            .agg(F.sort_array(F.collect_list(F.struct((-F.col("similarity")).alias("order"), "id", "shared", "similarity"))).alias("near")))
+    lists = sets.join(near.hint("merge"), sets["number"] == near["set"]).select(*same, "near")
     others = F.slice(F.filter("near", lambda x: x["id"] != F.col("artist_id")), 1, k)
-    return (artists.join(lists, "tags").select("artist_id", F.posexplode(others).alias("place", "of"))
+    return (artists.join(lists.hint("merge"), same).select("artist_id", F.posexplode(others).alias("place", "of"))
             .select("artist_id", (F.col("place") + 1).alias("rank"), F.col("of.id").alias("similar_artist_id"), "of.shared", "of.similarity"))

@@ -2,6 +2,7 @@
 
 import glob
 import json
+import random
 import re
 import statistics
 from collections import defaultdict
@@ -110,6 +111,16 @@ def test_equal_sets_and_a_tag_that_all_artists_carry(spark):
     assert similar_artists.similar_artists(rows.limit(0)).count() == 0
 
 
+def test_similar_artists_in_several_groups(spark, monkeypatch, capsys):
+    monkeypatch.setattr(similar_artists, "LEAST", 100)
+    rng = random.Random(3)
+    sets = {f"a{i:03}": {f"t{int(rng.paretovariate(0.5)) % 300}" for _ in range(rng.randint(1, 14))} for i in range(700)}
+    found = similar_artists.similar_artists(spark.createDataFrame([(a, [*tags]) for a, tags in sets.items()], "artist_id string, artist_terms array<string>"))
+    assert {tuple(r) for r in found.collect()} == similar(sets)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out  # lists of all artists would not fit the driver
+
+
 def test_year_estimates(spark, folder, songs, written):
     found = rows_by(jobs.track_year_estimates(spark, folder), "track_id")
     tracks = current(songs)
