@@ -13,6 +13,7 @@ from __future__ import annotations
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import regex
 
 from cadenza.llm.textio import piece_hashes
@@ -72,7 +73,9 @@ def distinct_tokens(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
     text_starts = np.cumsum(sizes) - sizes
     starts = token_starts(codes, text_starts)
-    hashes, first, tokens = np.unique(piece_hashes(codes, starts), return_index=True, return_inverse=True)
+    found = pa.array(piece_hashes(codes, starts)).dictionary_encode()
+    hashes, tokens = found.dictionary.to_numpy(), found.indices.to_numpy()
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(tokens), prepend=-1))  # places are given in order of appearance
     ends = np.append(starts[1:], len(codes))
     words = [joined[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
     counts = np.searchsorted(starts, text_starts + sizes) - np.searchsorted(starts, text_starts)

@@ -31,14 +31,14 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.pretokens import distinct_tokens, gather
 from cadenza.llm.textio import read_table, text_chunks
-from cadenza.llm.word_bpe import word_encoder
 from cadenza.session import fresh_dir
 
 VOCABULARY, END_ID = "byte_bpe_50k.json", 0
 #: How often a pair must occur for a rule.
 LEAST = 8
 SLOT_BITS = 20
-REMEMBERED = 500_000
+#: Parts pre-tokens in a list; none holds a letter next to a digit.
+BREAK = "a0"
 
 _SCHEMA = ("shard int, block int, base long, doc_ids array<long>, n_tokens array<int>, rules binary, spans binary, "
            "symbols binary, offsets array<int>")
@@ -59,49 +59,77 @@ def _slot(pairs: np.ndarray) -> np.ndarray:
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Rules, their spans, the remaining sequence and each text's end in it.  No rule crosses the end of a text."""
-    symbols = ids.astype(np.uint64)
+    """Rules, their spans, the remaining sequence and each text's end in it.  No rule crosses the end of a text.
+
+    A pair found to be rare never becomes frequent again, so after the first round only the pairs around new
+    symbols, and those that had to wait, are counted.
+    """
+    symbols = ids.astype(np.uint32)
     last = np.zeros(len(ids), bool)
     last[ends - 1] = True
-    rules, spans = [np.zeros((0, 2), np.uint64)], np.ones(base, np.int64)
+    counted = ~last
+    rules, spans = [np.zeros((0, 2), np.uint32)], np.ones(base, np.int64)
     while True:
-        pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
-        ordered = np.sort(pairs[~last[:-1]])
+        own = np.flatnonzero(counted)
+        pairs = symbols[own].astype(np.uint64) << np.uint64(32) | symbols[own + 1]
+        ordered = np.sort(pairs)
         edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])) if len(ordered) else np.zeros(1, int)
         frequent = ordered[edges[:-1]][np.diff(edges) >= LEAST]
         if not len(frequent):
             break
         # A pair that loses its slot to another one waits for the next round.
-        slots = np.zeros(1 << SLOT_BITS, np.int32)
+        slots = np.full(1 << SLOT_BITS, -1, np.int32)
         slots[_slot(frequent)] = np.arange(len(frequent))
         place = slots[_slot(pairs)]
-        hit = (frequent[place] == pairs) & ~last[:-1]
-        at = np.flatnonzero(hit)
+        counted[own[place < 0]] = False
+        hit = np.flatnonzero((frequent[place] == pairs) & (place >= 0))
+        at, place = own[hit], place[hit]
         run = np.flatnonzero(np.diff(at, prepend=-2) != 1)
-        at = at[(at - np.repeat(at[run], np.diff(run, append=len(at)))) % 2 == 0]  # of overlapping pairs every other one
-        used, rule = np.unique(place[at], return_inverse=True)
-        left, right = frequent[used] >> np.uint64(32), frequent[used] & np.uint64(0xFFFFFFFF)
-        symbols[at] = rule.astype(np.uint64) + np.uint64(len(spans))
-        rules.append(np.stack([left, right], 1))
+        other = (at - np.repeat(at[run], np.diff(run, append=len(at)))) % 2 == 0  # of overlapping pairs every other one
+        at, place = at[other], place[other]
+        taken = np.zeros(len(frequent), bool)
+        taken[place] = True
+        left, right = frequent[taken] >> np.uint64(32), frequent[taken] & np.uint64(0xFFFFFFFF)
+        symbols[at] = (np.cumsum(taken) - 1 + len(spans))[place]
+        rules.append(np.stack([left, right], 1).astype(np.uint32))
         spans = np.append(spans, spans[left.astype(np.int64)] + spans[right.astype(np.int64)])
         last[at] = last[at + 1]
         stays = np.ones(len(symbols), bool)
         stays[at + 1] = False
-        symbols, last = symbols[stays], last[stays]
+        symbols, last, counted = symbols[stays], last[stays], counted[stays]
+        at -= np.arange(len(at))  # where the new symbols are now
+        counted[at] = counted[at - 1] = True
+        counted &= ~last
     return np.concatenate(rules), spans[base:], symbols, np.flatnonzero(last) + 1
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
-    """The ids that symbols stand for."""
-    symbols = symbols.astype(np.int64)
-    while len(found := np.flatnonzero(symbols >= base)):
-        pair = rules[symbols[found] - base].astype(np.int64)
-        size = np.ones(len(symbols), np.int64)
+    """The ids that symbols stand for.  Each distinct symbol is expanded once."""
+    present = np.zeros(base + len(rules), bool)
+    present[symbols] = True
+    ids = np.flatnonzero(present)
+    owner = np.arange(len(ids))
+    while len(found := np.flatnonzero(ids >= base)):
+        pair = rules[ids[found] - base].astype(np.int64)
+        size = np.ones(len(ids), np.int64)
         size[found] = 2
         at = (np.cumsum(size) - size)[found]
-        symbols = np.repeat(symbols, size)
-        symbols[at], symbols[at + 1] = pair[:, 0], pair[:, 1]
-    return symbols
+        ids, owner = np.repeat(ids, size), np.repeat(owner, size)
+        ids[at], ids[at + 1] = pair[:, 0], pair[:, 1]
+    return gather(ids, np.cumsum(np.bincount(owner)), (np.cumsum(present) - 1)[symbols])[0]
+
+
+def list_encoder(vocabulary: dict[bytes, int]) -> tiktoken.Encoding:
+    """Encodes each of many pre-tokens, parted by ``BREAK``, as one piece."""
+    return tiktoken.Encoding("list of words", pat_str=r"(?s:.+)", mergeable_ranks=vocabulary,
+                             special_tokens={BREAK: max(vocabulary.values()) + 1})
+
+
+def encode_words(encoder: tiktoken.Encoding, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all pre-tokens, joined, and where those of each end."""
+    ids = encoder.encode_to_numpy("".join([w + BREAK for w in words]), allowed_special={BREAK}, disallowed_special=())
+    breaks = ids == encoder.max_token_value
+    return ids[~breaks], np.flatnonzero(breaks) - np.arange(len(words))
 
 
 def write_token_table(docs: DataFrame, vocabulary: dict[bytes, int], path: str) -> None:
@@ -112,18 +140,12 @@ def write_token_table(docs: DataFrame, vocabulary: dict[bytes, int], path: str)
     shared, base = docs.sparkSession.sparkContext.broadcast(vocabulary), max(vocabulary.values(), default=0) + 1
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder: tiktoken.Encoding = word_encoder(shared.value)
-        known: dict[str, list[int]] = {}
+        encoder = list_encoder(shared.value)
         for k, chunk in enumerate(text_chunks(batches)):
             words, _, tokens, counts = distinct_tokens(chunk.column("text").to_pylist())
-            if len(known) > REMEMBERED:
-                known.clear()
-            new = [w for w in words if w not in known]
-            known.update(zip(new, map(encoder.encode_ordinary, new)))
-            found = [known[w] for w in words] + [[END_ID]]
-            tokens = np.insert(tokens, np.cumsum(counts), len(words))
-            ends = np.fromiter(accumulate(map(len, found)), np.int64, len(found))
-            ids, length = gather(np.array([x for w in found for x in w], np.uint32), ends, tokens)
+            found, ends = encode_words(encoder, words)
+            tokens = np.insert(tokens, np.cumsum(counts), len(words))  # the end id follows the words' ids
+            ids, length = gather(np.append(found, np.uint32(END_ID)), np.append(ends, len(found) + 1), tokens)
             text_ends = np.cumsum(length)[np.cumsum(counts + 1) - 1]
             rules, spans, symbols, symbol_ends = compress(ids, text_ends, base)
             yield pa.RecordBatch.from_pylist([{

@@ -87,3 +87,21 @@ def test_long_copies_become_few_symbols():
     rules, spans, symbols, ends = token_files.compress(ids, np.arange(1, 21) * 4096, 5000)
     assert len(symbols) == 20 and spans.max() == 4096 and ends.tolist() == list(range(1, 21))
     assert (token_files.expand(symbols, rules, 5000) == ids).all()
+
+
+def test_rare_pairs_are_counted_once(monkeypatch):
+    rng, counted, sort = np.random.default_rng(0), [], np.sort
+    ids = np.append(rng.permutation(20000) + 300, np.tile(np.arange(256), 8)).astype(np.uint32)
+    monkeypatch.setattr(np, "sort", lambda x: counted.append(len(x)) or sort(x))
+    rules, _, symbols, _ = token_files.compress(ids, np.arange(20000, len(ids) + 1, 256), 30000)
+    assert len(counted) > 8 and sum(counted) < 1.5 * len(ids)
+    assert len(symbols) == 20008 and (token_files.expand(symbols, rules, 30000) == ids).all()
+
+
+def test_lists_of_words_are_encoded_word_by_word(folder):
+    vocabulary = token_files.read_vocabulary(f"{folder}/{token_files.VOCABULARY}")
+    words = ["a", "0", " a", "\n", "\n\n", "00", "aa", " \n\t", "0", "é²", "\x00", " the", "<|endoftext|>", "'s"]
+    ids, ends = token_files.encode_words(token_files.list_encoder(vocabulary), words)
+    one = word_bpe.word_encoder(vocabulary)
+    assert [x.tolist() for x in np.split(ids, ends)] == [*map(one.encode_ordinary, words), []]
+    assert [len(x) for x in token_files.encode_words(token_files.list_encoder(vocabulary), [])] == [0, 0]
