@@ -9,10 +9,9 @@ different vote patterns (at most 3 to the number of rules) leave the executors.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -58,10 +57,11 @@ def measure(text: str | None) -> tuple:
             sum(len(w) == 1 and not w.isalnum() for w in words), letters / solid if solid else 0.0)
 
 
-@F.pandas_udf(MEASURES)
-def text_measures(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for text in texts:
-        yield pd.DataFrame([measure(x) for x in text], columns=MEASURES.names)
+@F.arrow_udf(MEASURES)
+def text_measures(texts: pa.Array) -> pa.Array:
+    kind = pa.struct([*((x, pa.int64()) for x in COUNTS), ("letter_share", pa.float64())])
+    # One text at a time becomes a string, as a whole batch of them would double the memory of the task.
+    return pa.array([dict(zip(MEASURES.names, measure(x.as_py()))) for x in texts], kind)
 
 
 def _vote(bad: Column, good: Column | None = None) -> Column:

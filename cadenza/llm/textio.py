@@ -14,9 +14,8 @@ CHUNK_BYTES = 4_000_000
 #: Texts in a chunk at most, so that a place in it fits into 16 bits.
 CHUNK_ROWS = 60_000
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_LOWER = bytes(range(256)).lower()
+_SOLID = bytes(code not in b" \t\n\r\x0b\x0c" for code in range(256))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,7 +68,9 @@ def word_prints(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprint and text of every word; words are parted by ASCII white space, A-Z count as a-z."""
     raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     sizes = np.fromiter(map(len, raw), np.int64, len(raw)) + 1
-    codes = _LOWER[np.frombuffer(b" ".join([*raw, b""]), np.uint8)]
-    solid = ~_WHITE[codes]
-    begins = np.flatnonzero(solid & ~np.concatenate([[False], solid[:-1]]))
-    return piece_hashes(codes[solid], np.cumsum(solid)[begins] - 1), np.searchsorted(np.cumsum(sizes), begins, side="right")
+    # Tables applied to bytes, and places counted by word, keep a chunk of text from growing to many times its size.
+    joined = b" ".join([*raw, b""]).translate(_LOWER)
+    codes, solid = np.frombuffer(joined, np.uint8), np.frombuffer(joined.translate(_SOLID), bool)
+    edges = np.flatnonzero(np.diff(solid, prepend=False, append=False))
+    begins, lengths = edges[::2], edges[1::2] - edges[::2]
+    return piece_hashes(codes[solid], np.cumsum(lengths) - lengths), np.searchsorted(np.cumsum(sizes), begins, side="right")

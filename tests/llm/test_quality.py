@@ -1,8 +1,10 @@
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
-from cadenza.llm.quality import fit_accuracies, fit_rules, judge_quality, keep_good, measure
+from cadenza.llm.quality import fit_accuracies, fit_rules, judge_quality, keep_good, measure, text_measures
 from tests.llm.cases import documents, odd_texts, prose
 
 
@@ -74,3 +76,13 @@ def test_verdict_equals_the_posterior_of_each_text(spark):
         odds += sum(v * np.log(accuracy[k] / (1 - accuracy[k])) for k, v in votes.items())
         failed = q.n_words < 50 or q.n_repeat_words > 0.5 * q.n_words
         assert q.kept == (not failed and odds >= 0) and abs(q.probability - 1 / (1 + np.exp(-odds))) < 1e-9
+
+
+def test_measuring_a_batch_takes_less_memory_than_its_texts():
+    texts = pa.array([prose(k, 400) for k in range(1500)] + [None])
+    tracemalloc.start()
+    found = text_measures.func(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [x["n_words"] for x in found.to_pylist()] == [400] * 1500 + [0]
+    assert peak < texts.nbytes

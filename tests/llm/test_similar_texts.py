@@ -1,11 +1,13 @@
 import random
 import re
+import tracemalloc
 
 import pytest
 
 from cadenza.llm import similar_texts
 from cadenza.llm.components import components
 from cadenza.llm.similar_texts import keep_one_of_each, similar_groups
+from cadenza.llm.textio import word_prints
 from tests.llm.cases import documents, odd_texts, prose
 
 
@@ -73,3 +75,14 @@ def test_components(spark):
     found = components(spark.createDataFrame(pairs, "a long, b long"))
     assert {r.node: r.component for r in found.collect()} == group
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_fingerprints_of_words_take_little_memory():
+    texts = [prose(k, 400) for k in range(1500)]
+    word_prints(texts[:1])
+    tracemalloc.start()
+    words, text = word_prints(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(words) == len(text) == 400 * len(texts)
+    assert peak < 16 * sum(map(len, texts))
